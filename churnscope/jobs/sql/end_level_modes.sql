@@ -6,7 +6,7 @@ labels AS (
            arg_max(CASE WHEN page IN ('Submit Upgrade', 'Submit Downgrade') THEN page END,
                    CASE WHEN page IN ('Submit Upgrade', 'Submit Downgrade')
                         THEN ts * 2 + CASE WHEN page = 'Submit Upgrade' THEN 1 ELSE 0 END END) AS last_change,
-           arg_max(level, (ts, page::BLOB, level::BLOB)) AS last_level
+           arg_max(level, (ts, encode(page), encode(level))) AS last_level
     FROM signed GROUP BY user_id
 ),
 modes AS (

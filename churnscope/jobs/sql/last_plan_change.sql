@@ -10,6 +10,6 @@ changes AS (SELECT * FROM clean WHERE page IN ('Submit Upgrade', 'Submit Downgra
 SELECT user_id,
        arg_max(page, (ts, page = 'Submit Upgrade')) AS page,
        max(ts) AS ts,
-       arg_max(level, (ts, page = 'Submit Upgrade', level::BLOB)) AS level,
+       arg_max(level, (ts, page = 'Submit Upgrade', encode(level))) AS level,
        count(*) AS n_changes
 FROM changes GROUP BY user_id

@@ -36,13 +36,25 @@ def _key(row):
 
 
 def normalise(rows, digits: int = 9):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=_key)
+    """Rows as tuples of comparable values; floats rounded to ``digits`` significant digits."""
+    return [tuple(_norm(v, digits) for v in r) for r in rows]
 
 
-def assert_same_rows(actual, expected, digits: int = 9, name: str = ""):
-    a, e = normalise(actual, digits), normalise(expected, digits)
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
+
+def assert_same_rows(actual, expected, rel: float = 1e-9, name: str = ""):
+    """Same multiset of rows; floats compared with relative tolerance ``rel``."""
+    a, e = normalise(actual, 6), normalise(expected, 6)
     assert len(a) == len(e), f"{name}: {len(a)} rows, expected {len(e)}"
-    for i, (x, y) in enumerate(zip(a, e)):
-        if x != y:
-            raise AssertionError(f"{name}: row {i} differs\n  got      {x}\n  expected {y}")
+    fa, fe = normalise(actual, 17), normalise(expected, 17)
+    order_a = sorted(range(len(a)), key=lambda i: _key(a[i]))
+    order_e = sorted(range(len(e)), key=lambda i: _key(e[i]))
+    for i, j in zip(order_a, order_e):
+        if not _close(fa[i], fe[j], rel):
+            raise AssertionError(f"{name}: row differs\n  got      {fa[i]}\n  expected {fe[j]}")
