@@ -45,9 +45,9 @@ def _areas_from_points(points: DataFrame, group: list[str]) -> DataFrame:
         F.sum("_pos").over(run).alias("P"), F.sum("_neg").over(run).alias("N"),
     ).select(
         *group, "_s", "P", "N",
-        (F.col("tp") / F.col("P")).alias("tpr"),
-        (F.col("fp") / F.col("N")).alias("fpr"),
-        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("prec"),
+        F.try_divide(F.col("tp"), F.col("P")).alias("tpr"),
+        F.try_divide(F.col("fp"), F.col("N")).alias("fpr"),
+        F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).alias("prec"),
     )
     steps = curve.select(
         *group, "P", "N", "tpr", "fpr", "prec",
