@@ -22,7 +22,7 @@ from churnscope.storage import work_dir
 MARKER = "_DONE"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -32,7 +32,7 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Hash of every file under ``paths`` with its size and modification time."""
     entries = []
     for path in paths:
-        fs, p = _fs(spark, path)
+        fs, p = hadoop_fs(spark, path)
         if not fs.exists(p):
             entries.append(f"{path}:missing")
             continue
@@ -56,7 +56,7 @@ class StepStore:
 
     def finished(self, step: str) -> str | None:
         """Folder of a finished attempt of ``step``, if any."""
-        fs, p = _fs(self.spark, f"{self.root}/{step}")
+        fs, p = hadoop_fs(self.spark, f"{self.root}/{step}")
         if not fs.exists(p):
             return None
         done = []
@@ -70,17 +70,17 @@ class StepStore:
         return f"{self.root}/{step}/attempt-{uuid.uuid4().hex[:12]}"
 
     def mark_done(self, attempt: str) -> None:
-        fs, p = _fs(self.spark, f"{attempt}/{MARKER}")
+        fs, p = hadoop_fs(self.spark, f"{attempt}/{MARKER}")
         fs.create(p, False).close()
 
     def write_json(self, path: str, payload) -> None:
-        fs, p = _fs(self.spark, path)
+        fs, p = hadoop_fs(self.spark, path)
         out = fs.create(p, False)
         out.write(bytearray(json.dumps(payload).encode()))
         out.close()
 
     def read_json(self, path: str):
-        fs, p = _fs(self.spark, path)
+        fs, p = hadoop_fs(self.spark, path)
         stream = fs.open(p)
         jvm = self.spark.sparkContext._jvm
         text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
