@@ -66,7 +66,9 @@ def approx_daily_listeners(clean: DataFrame, signed: DataFrame, lg_config_k: int
     exact counts over the clean log.
     """
     listens = signed.filter(F.col("page") == PAGE_PLAY).select(utc_date(F.col("ts")).alias("day"), "user_id")
-    daily_sketch = listens.groupBy("day").agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
+    # The sketch ignores empty strings, so every id is prefixed to keep '' a listener like any other.
+    key = F.concat(F.lit("u:"), F.col("user_id"))
+    daily_sketch = listens.groupBy("day").agg(F.hll_sketch_agg(key, lg_config_k).alias("sketch"))
     daily_plays = clean.filter(F.col("page") == PAGE_PLAY).groupBy(utc_date(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("plays")
     )
