@@ -6,8 +6,7 @@ event, re-sent or stored twice; they collapse to one row that keeps the
 earliest ``received_at``.
 
 Scale: collapsing copies is one shuffle hashed on all 18 fields, so even an
-account holding a third of the rows spreads evenly over the reducers, and
-the map-side partial aggregate removes most exact copies before the shuffle.
+account holding a third of the rows spreads evenly over the reducers.
 Every per-user report afterwards groups by ``user_id`` with partial
 aggregation, so a hot user never arrives whole at one task.
 """
@@ -26,9 +25,19 @@ def signed_in(ev: DataFrame) -> DataFrame:
 
 
 def collapse_copies(ev: DataFrame) -> DataFrame:
-    """One row per distinct event (nulls equal), with the earliest ``received_at``."""
+    """One row per distinct event (nulls equal), with the earliest ``received_at``.
+
+    Rows are hash-partitioned on the 18 event fields and grouped there, in
+    one shuffle. Copies are a small share of rows, so a map-side partial
+    aggregate over 18 wide keys would cost a full hashing pass for almost no
+    reduction; grouping after the exchange does that work in parallel on the
+    reducers instead. ``length + 0.0`` turns -0.0 into 0.0 so both hash to
+    the same partition, as grouping treats them as equal.
+    """
+    normalised = ev.withColumn("length", F.col("length") + F.lit(0.0))
     return (
-        ev.groupBy(*EVENT_FIELDS)
+        normalised.repartition(*EVENT_FIELDS)
+        .groupBy(*EVENT_FIELDS)
         .agg(F.min("received_at").alias("received_at"))
         .select(*EVENT_COLUMNS)
     )

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.config import MAX_VOCABULARY
-from churnscope.functions.names import feature_name
 from churnscope.operators import features
 from churnscope.operators.features import Quartiles, Vocabulary
 from churnscope.operators.splits import fold_of, user_split
@@ -46,21 +45,21 @@ class TrainingData:
 
 
 def vocabulary_from_profile(profile: DataFrame) -> Vocabulary:
-    """Vocabularies from the per-user sets of device versions and states."""
-
-    def collect(column: str, prefix: str) -> list[tuple[str, str]]:
-        values = profile.select(F.explode(column).alias("value")).distinct()
-        named = values.select("value", feature_name(prefix, F.col("value")).alias("name"))
-        rows = named.limit(MAX_VOCABULARY + 1).collect()
-        if len(rows) > MAX_VOCABULARY:
-            raise ValueError(f"{column} has more than {MAX_VOCABULARY} distinct values")
-        pairs = sorted(((r["value"], r["name"]) for r in rows), key=lambda p: (p[1].encode(), p[0].encode()))
+    """Vocabularies from the per-user sets of device versions and states, in one job."""
+    values = profile.select(F.explode("os_versions").alias("value"), F.lit("os").alias("kind")).unionByName(
+        profile.select(F.explode("states").alias("value"), F.lit("state").alias("kind"))).distinct()
+    prefix = F.when(F.col("kind") == "os", F.lit("os_")).otherwise(F.lit("state_"))
+    named = values.select("kind", "value", F.concat(prefix, F.regexp_replace(
+        F.lower("value"), "[^a-z0-9]+", "_")).alias("name"))
+    rows = named.limit(2 * MAX_VOCABULARY + 1).collect()
+    vocab = Vocabulary.from_rows([(r["kind"], r["value"], r["name"]) for r in rows])
+    for kind, pairs in (("os", vocab.os), ("state", vocab.state)):
+        if len(pairs) > MAX_VOCABULARY:
+            raise ValueError(f"{kind} has more than {MAX_VOCABULARY} distinct values")
         names = [n for _, n in pairs]
         if len(set(names)) != len(names):
-            raise ValueError(f"feature names collide after renaming in {column}")
-        return pairs
-
-    return Vocabulary(os=collect("os_versions", "os_"), state=collect("states", "state_"))
+            raise ValueError(f"{kind} feature names collide after renaming")
+    return vocab
 
 
 def prepare(clean: DataFrame, path: str | None = None) -> TrainingData:
