@@ -10,7 +10,7 @@ and a hot account adds no skew.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.config import MS_PER_DAY, PAGE_CANCEL, PAGE_PLAY, SECONDS_PER_HOUR
@@ -19,6 +19,7 @@ from churnscope.operators.box import box_summary
 from churnscope.operators.features import listening_hours_expr, tenure_days_expr
 from churnscope.operators.labels import finish_labels, label_aggregates
 from churnscope.operators.snapshots import first_and_last_aggregates
+from churnscope.operators.songs import with_share
 
 TARGETS = ("churn", "downgrade")
 
@@ -176,11 +177,7 @@ def churner_level_activity(clean: DataFrame) -> DataFrame:
     per_level = per_user_level.join(churned, "user_id", "left_semi").groupBy("level").agg(
         F.sum("events").cast("bigint").alias("events")
     )
-    # Levels are few: the share is a window over the small per-level table.
-    return per_level.select(
-        "level", "events",
-        (F.col("events") / F.sum("events").over(Window.partitionBy())).alias("share"),
-    )
+    return with_share(per_level, "events")
 
 
 def listening_by_label(clean: DataFrame) -> DataFrame:

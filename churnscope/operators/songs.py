@@ -22,10 +22,18 @@ def song_play_counts(clean: DataFrame) -> DataFrame:
     per_song = plays(clean).where(F.col("song").isNotNull()).groupBy("song").agg(
         F.count(F.lit(1)).alias("plays")
     )
-    # The total is one number over the per-title table: an empty window
-    # frame over the already reduced table, not over events.
-    return per_song.select(
-        "song", "plays", (F.col("plays") / F.sum("plays").over(Window.partitionBy())).alias("share")
+    return with_share(per_song, "plays")
+
+
+def with_share(counts: DataFrame, column: str) -> DataFrame:
+    """Add ``share`` = count / total, the total being one row joined back by broadcast.
+
+    A window over the whole table would move every row into one task; the
+    one-row total is a broadcast of proven size.
+    """
+    total = counts.agg(F.sum(column).alias("_total")).withColumn("_k", F.lit(1))
+    return counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").select(
+        *[c for c in counts.columns], (F.col(column) / F.col("_total")).alias("share")
     )
 
 

@@ -10,9 +10,9 @@ and rerunning it writes exactly the missing events: nothing is lost or
 doubled, and nothing is ever rewritten or deleted.
 
 Scale: the new-event test is an anti join keyed on the event date plus all
-18 fields. The date key lets dynamic partition pruning read only the stored
-dates a delivery touches, and hashing on all fields spreads a hot account
-evenly.
+18 fields. The delivery's dates become a partition filter, so only the
+stored dates it touches are read, and hashing on all fields spreads a hot
+account evenly.
 """
 
 from __future__ import annotations
@@ -52,20 +52,36 @@ class EventTable:
                 out.append(q.toString())
         return sorted(out)
 
-    def read(self) -> DataFrame:
+    def _stored(self) -> DataFrame:
+        """Committed rows with the ``event_date`` partition column."""
         batches = self.committed_batches()
         if not batches:
-            return self.spark.createDataFrame([], ACTIVITY_LOG_SCHEMA)
-        rows = self.spark.read.option("basePath", self.path).schema(STORED_SCHEMA).parquet(*batches)
-        return rows.select(*[F.col(f.name).cast(f.dataType) for f in ACTIVITY_LOG_SCHEMA.fields])
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        return self.spark.read.option("basePath", self.path).schema(STORED_SCHEMA).parquet(*batches)
+
+    def read(self) -> DataFrame:
+        """The stored events, one row per event, with the activity log's columns."""
+        return self._stored().select(*[F.col(f.name).cast(f.dataType) for f in ACTIVITY_LOG_SCHEMA.fields])
+
+    def merge(self, events: DataFrame, max_dates: int = 100_000) -> int:
+        """Append the events not stored yet; returns how many were appended.
 
-    def merge(self, events: DataFrame) -> int:
-        """Append the events not stored yet; returns how many were appended."""
+        Only the stored dates the delivery touches are read: the delivery's
+        distinct event dates (one per day, size-checked) become a partition
+        filter on the stored table.
+        """
         incoming = collapse_copies(events.select(*EVENT_COLUMNS)).withColumn("event_date", utc_date(F.col("ts")))
-        stored = self.read().withColumn("event_date", utc_date(F.col("ts")))
-        keys = ["event_date", *EVENT_FIELDS]
-        cond = [incoming[k].eqNullSafe(stored[k]) for k in keys]
+        incoming = incoming.persist()
+        dates = [r["event_date"] for r in incoming.select("event_date").distinct().limit(max_dates + 1).collect()]
+        if len(dates) > max_dates:
+            raise ValueError(f"a delivery spans more than {max_dates} days")
+        stored = self._stored().where(F.col("event_date").isin(dates)) if dates else self._stored().limit(0)
+        # event_date is never null, so it joins by plain equality; the other
+        # fields compare null-safely because an event's nulls are part of it.
+        cond = [incoming["event_date"] == stored["event_date"]]
+        cond += [incoming[k].eqNullSafe(stored[k]) for k in EVENT_FIELDS]
         new = incoming.join(stored, cond, "left_anti")
         batch = f"{self.path}/batch={uuid.uuid4().hex[:12]}"
         new.write.partitionBy("event_date").parquet(batch)
+        incoming.unpersist()
         return self.spark.read.option("basePath", self.path).schema(STORED_SCHEMA).parquet(batch).count()
