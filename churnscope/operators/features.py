@@ -223,7 +223,9 @@ def robust_scaled_features(features: DataFrame, q: Quartiles) -> DataFrame:
 
 def training_wide(profile: DataFrame, vocab: Vocabulary, q: Quartiles, target: str) -> DataFrame:
     """One wide row per user: user_id, every feature in slot order, and label."""
-    cols = robust_scale_columns(q) + [F.coalesce(F.col("gender").cast("double"), F.lit(0.0)).alias("gender")]
+    # A missing numeric (no registration at all) enters the vector as 0, like in the long form.
+    cols = [F.coalesce(c, F.lit(0.0)).alias(n) for c, n in zip(robust_scale_columns(q), NUMERIC_FEATURES)]
+    cols.append(F.coalesce(F.col("gender").cast("double"), F.lit(0.0)).alias("gender"))
     cols += [c.cast("double") for c in one_hot_columns(profile, vocab)]
     if target == "churn":
         cols.append(F.coalesce((F.col("end_level") == "free").cast("double"), F.lit(0.0)).alias("end_level"))

@@ -61,6 +61,17 @@ def assemble(wide: DataFrame, slots: list[str]) -> DataFrame:
     return assembler.transform(wide).select("user_id", "features", "label", *keep)
 
 
+def sized(rows: DataFrame, rows_per_partition: int = 500_000) -> DataFrame:
+    """Repartition training rows to about ``rows_per_partition`` users per partition.
+
+    Every boosting iteration runs one task per partition, so a small user
+    table fits fastest in few partitions and a large one still spreads
+    over the cluster. The row count is one cheap job over per-user rows.
+    """
+    n = rows.count()
+    return rows.repartition(max(1, -(-n // rows_per_partition)))
+
+
 def score(model, rows: DataFrame, algorithm: str) -> DataFrame:
     """user_id, label, raw_score, probability (null for SVM) and prediction.
 

@@ -76,7 +76,7 @@ class Study:
         if target not in self._assembled:
             data = self.training_data()
             rows = modeling.assemble(data.wide(target), data.slots(target))
-            self._assembled[target] = rows.persist()
+            self._assembled[target] = modeling.sized(rows).persist()
         return self._assembled[target]
 
     def train(self, target: str, slots: list[str] | None = None) -> DataFrame:
@@ -100,7 +100,7 @@ class Study:
             slots = self.selected_features(target) if reduced else self.training_data().slots(target)
             train = self.split_rows(target, "train", slots if reduced else None)
             if reduced:
-                train = train.persist()
+                train = modeling.sized(train).persist()
             result = modeling.tune_gbt(train, slots, parallelism=self.parallelism)
             attempt = self.store.new_attempt(step)
             result.model.write().save(f"{attempt}/model")
