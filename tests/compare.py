@@ -1,4 +1,4 @@
-"""Row comparison of a Spark result with reference rows, order-insensitive."""
+"""Row comparison of a Spark result with expected rows, order-insensitive."""
 
 from __future__ import annotations
 
