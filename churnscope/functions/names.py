@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +11,3 @@ _NOT_ALNUM = "[^a-z0-9]+"
 def feature_name(prefix: str, value: Column) -> Column:
     """``prefix`` + value in lower case, each run of other characters as '_'."""
     return F.concat(F.lit(prefix), F.regexp_replace(F.lower(value), _NOT_ALNUM, "_"))
-
-
-def feature_name_py(prefix: str, value: str) -> str:
-    """The same rule for a value already on the Spark driver (vocabulary entries)."""
-    return prefix + re.sub(_NOT_ALNUM, "_", value.lower())

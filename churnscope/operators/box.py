@@ -23,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BOX_COLUMNS = ["n", "min", "q1", "median", "q3", "max", "whisker_low", "whisker_high", "n_outliers"]
 QUARTILES = (0.25, 0.5, 0.75)
 
 

@@ -46,11 +46,3 @@ def collapse_copies(ev: DataFrame) -> DataFrame:
 def clean_log(ev: DataFrame) -> DataFrame:
     """Signed-in events of the log, once each; the base of every later step."""
     return collapse_copies(signed_in(ev))
-
-
-def extra_copies(ev: DataFrame) -> DataFrame:
-    """Number of rows beyond the first for each event: the copies removed."""
-    return (
-        ev.groupBy(*EVENT_FIELDS).count()
-        .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("extra_copies"))
-    )

@@ -112,31 +112,6 @@ class Vocabulary:
         return vocab
 
 
-def _collect_vocabulary(values: DataFrame, column: str, prefix: str) -> list[tuple[str, str]]:
-    named = (
-        values.where(F.col(column).isNotNull()).select(column).distinct()
-        .select(F.col(column).alias("value"), feature_name(prefix, F.col(column)).alias("name"))
-    )
-    rows = named.limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"{column} has more than {MAX_VOCABULARY} distinct values")
-    pairs = sorted(((r["value"], r["name"]) for r in rows), key=lambda p: (p[1].encode(), p[0].encode()))
-    names = [n for _, n in pairs]
-    if len(set(names)) != len(names):
-        dupes = sorted({n for n in names if names.count(n) > 1})
-        raise ValueError(f"feature names collide after renaming: {dupes}")
-    return pairs
-
-
-def build_vocabulary(clean: DataFrame) -> Vocabulary:
-    """Observed device versions and states of the clean log, as ordered feature names."""
-    ev = _with_device_and_state(clean).select("os_version", "state")
-    return Vocabulary(
-        os=_collect_vocabulary(ev, "os_version", "os_"),
-        state=_collect_vocabulary(ev, "state", "state_"),
-    )
-
-
 def one_hot_columns(profile: DataFrame, vocab: Vocabulary) -> list[Column]:
     """0/1 indicator columns over the vocabulary from the per-user sets seen.
 

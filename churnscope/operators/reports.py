@@ -218,10 +218,3 @@ def churn_cohort_summary(clean: DataFrame) -> DataFrame:
         F.avg("hours").alias("avg_hours"),
         F.avg("tenure_days").alias("avg_tenure_days"),
     )
-
-
-def lifetime_days(signed: DataFrame) -> DataFrame:
-    """Per user: (largest ts - smallest registration) / one day, fractional."""
-    return signed.groupBy("user_id").agg(
-        ((F.max("ts") - F.min("registration")) / F.lit(float(MS_PER_DAY))).alias("lifetime_days")
-    )

@@ -42,14 +42,15 @@ def read_importance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "importance_scores")
 
 
-def read_event_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read a newline-delimited JSON event log with the declared event schema.
+def read_event_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a newline-delimited JSON event log into the activity log's columns.
 
-    Field names in the files are camelCase (``userId``, ``sessionId``...);
-    they are renamed to the activity log's snake_case names. ``received_at``
-    is not part of a JSON event and comes back null.
+    Field names in the files are camelCase (``userId``, ``sessionId``...) and
+    are renamed to snake_case. The declared event schema is used unless
+    another ``schema`` is given, so nothing is inferred by scanning the
+    files. ``received_at`` is not part of a JSON event and comes back null.
     """
     from churnscope.sources.deliveries import JSON_EVENT_SCHEMA, rename_json_fields
 
-    raw = spark.read.schema(JSON_EVENT_SCHEMA).json(path)
+    raw = spark.read.schema(schema or JSON_EVENT_SCHEMA).json(path)
     return rename_json_fields(raw)
