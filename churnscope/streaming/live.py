@@ -84,6 +84,7 @@ def hourly_page_counts(spark: SparkSession, source: str, out: str, span: LogSpan
     )
     table = VersionedTable(spark, f"{out}/counts", ["window_start", "page"], HOURLY_SCHEMA)
     _run(counts, table, f"{out}/_checkpoints/counts")
+    table.snapshot()
     return table.current()
 
 
@@ -110,6 +111,7 @@ def cancellations(spark: SparkSession, source: str, out: str,
     )
     table = VersionedTable(spark, f"{out}/cancellations", ["user_id"], CANCEL_SCHEMA)
     _run(per_user, table, f"{out}/_checkpoints/cancellations")
+    table.snapshot()
     return table.current()
 
 
@@ -131,4 +133,5 @@ def session_hours(spark: SparkSession, source: str, out: str, delay: str = COPY_
     )
     table = VersionedTable(spark, f"{out}/sessions", ["user_id", "session_id"], SESSION_SCHEMA)
     _run(per_session, table, f"{out}/_checkpoints/sessions")
+    table.snapshot()
     return table.current()

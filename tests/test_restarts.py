@@ -134,3 +134,20 @@ def test_merge_is_idempotent_and_order_free(spark):
     t2.merge(a)
     assert_same_rows(t1.read().collect(), t2.read().collect())
     assert_same_rows(t1.read().collect(), cleaning.collapse_copies(frame(spark, rows)).collect())
+
+
+def test_versioned_table_snapshot_keeps_latest_rows(spark):
+    from churnscope.streaming.sinks import VersionedTable
+
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-") + "/t", ["user_id"], live.CANCEL_SCHEMA)
+
+    def rows(vals):
+        return spark.createDataFrame(vals, live.CANCEL_SCHEMA)
+
+    table.write_batch(rows([("a", 1, None, "free"), ("b", 2, None, "paid")]), 0)
+    table.write_batch(rows([("a", 3, None, "paid")]), 1)
+    table.snapshot()
+    table.write_batch(rows([("a", 9, None, "free")]), 1)  # a replayed batch is ignored
+    table.write_batch(rows([("c", 4, None, "free")]), 2)
+    got = sorted((r["user_id"], r["cancel_ts"]) for r in table.current().collect())
+    assert got == [("a", 3), ("b", 2), ("c", 4)]
