@@ -2,7 +2,9 @@
 
 Each update appends a version folder holding only the users whose labels
 changed (or who are new); the current table is the latest version of each
-user. Rerunning an update with the same labels appends nothing.
+user. Rerunning an update with the same labels appends nothing. A snapshot
+folder holds the whole current table, so reads start from the newest
+snapshot instead of every version; nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -23,24 +25,40 @@ class LabelTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[str]:
+    def _folders(self, prefix: str) -> list[tuple[int, str]]:
+        """(creation ms, path) of committed folders named ``prefix-<ms>-<id>``."""
         fs, p = hadoop_fs(self.spark, self.path)
         if not fs.exists(p):
             return []
-        return sorted(st.getPath().toString() for st in fs.listStatus(p)
-                      if st.getPath().getName().startswith("v-")
+        return sorted((int(st.getPath().getName().split("-")[1]), st.getPath().toString())
+                      for st in fs.listStatus(p)
+                      if st.getPath().getName().startswith(prefix + "-")
                       and fs.exists(st.getPath().suffix("/_SUCCESS")))
 
+    def _versions(self) -> list[str]:
+        """The newest snapshot, then every version written at or after it."""
+        snaps = self._folders("s")
+        since = snaps[-1][0] if snaps else -1
+        return ([snaps[-1][1]] if snaps else []) + [p for ms, p in self._folders("v") if ms >= since]
+
     def current(self) -> DataFrame:
         versions = self._versions()
         if not versions:
             return self.spark.createDataFrame(
                 [], "user_id string, churn int, downgrade int, last_change string, end_level string, "
                     "end_level_downgrade_only string")
+        # Folder names order the rows: 'v-' versions sort after the 's-' snapshot, and by time among themselves.
         rows = self.spark.read.parquet(*versions).withColumn("_v", F.input_file_name())
         latest = Window.partitionBy("user_id").orderBy(F.desc("_v"))
         return rows.withColumn("_r", F.row_number().over(latest)).where("_r = 1").select(*LABEL_COLUMNS)
 
+    def snapshot(self) -> None:
+        """Write the current table as a snapshot; later reads start from it."""
+        if len(self._versions()) <= 1:
+            return
+        name = f"s-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        self.current().write.parquet(f"{self.path}/{name}")
+
     def _append(self, rows: DataFrame) -> None:
         name = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         rows.select(*LABEL_COLUMNS).write.parquet(f"{self.path}/{name}")

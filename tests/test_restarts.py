@@ -151,3 +151,17 @@ def test_versioned_table_snapshot_keeps_latest_rows(spark):
     table.write_batch(rows([("c", 4, None, "free")]), 2)
     got = sorted((r["user_id"], r["cancel_ts"]) for r in table.current().collect())
     assert got == [("a", 3), ("b", 2), ("c", 4)]
+
+
+def test_label_table_snapshot(spark):
+    from churnscope.plans.labels_table import LabelTable
+
+    schema = "user_id string, churn int, downgrade int, last_change string, end_level string, end_level_downgrade_only string"
+    table = LabelTable(spark, tempfile.mkdtemp(prefix="lt-") + "/labels")
+    table.update(spark.createDataFrame([("1", 0, 0, None, "free", "paid"), ("2", 1, 0, None, "paid", "paid")], schema))
+    table.update(spark.createDataFrame([("1", 1, 0, None, "free", "paid")], schema))
+    table.snapshot()
+    out = table.upsert(spark.createDataFrame([("3", 0, 1, "Submit Downgrade", "free", "free"),
+                                              ("2", 1, 0, None, "paid", "paid")], schema))
+    got = {r["user_id"]: (r["churn"], r["changed"]) for r in out.collect()}
+    assert got == {"1": (1, False), "2": (1, False), "3": (0, True)}
