@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope import storage
-from churnscope.llm import exact_dedup, mixing, packing, simhash
+from churnscope.llm import exact_dedup, licences, mixing, neighbours, packing, quality, simhash, toxicity
+from churnscope.llm.labelled import hash_fold
 from churnscope.llm.text import word_count
 
 
@@ -34,3 +36,28 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose 3-word shingle fingerprints are linked within 2 bits."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"), shingle_words=3, radius=2)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of the labels is held out from training."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text", (hash_fold(4) == 2).alias("held_out"))
+    labels = table(spark, data_dir, "labels").filter(hash_fold(4) != 2)
+    return quality.score_documents(documents, labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out from training."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text", (hash_fold(5) == 0).alias("held_out"))
+    labels = table(spark, data_dir, "labels").filter(hash_fold(5) != 0)
+    return toxicity.score_documents(documents, labels)
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph of the documents that holds a licence notice."""
+    return licences.find_notices(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth id, among all embeddings."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, count=10)
