@@ -93,9 +93,6 @@ SPLIT_VALIDATION = 0.8
 MIN_IMPORTANCE = 0.01
 IMPORTANCE_BUDGET = 0.75
 
-# Largest category vocabulary a one-hot encoding accepts before failing.
-MAX_VOCABULARY = 10_000
-
 
 @dataclass(frozen=True)
 class LogSpan:

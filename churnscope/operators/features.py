@@ -7,18 +7,20 @@ labels. Spark combines these aggregates map-side, so the aggregation
 shuffle carries at most one partial row per user and map task.
 
 Category vocabularies (device versions, states) are the only values that
-reach the Spark driver; their size is checked against ``MAX_VOCABULARY``.
+reach the Spark driver, besides a few counts per feature for its quartiles.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.config import (
-    MAX_VOCABULARY,
     MS_PER_DAY,
     NUMERIC_FEATURES,
     PAGE_PLAY,
@@ -97,7 +99,16 @@ class Vocabulary:
     state: list[tuple[str, str]] = field(default_factory=list)
 
     def names(self) -> list[str]:
-        return [n for _, n in self.os] + [n for _, n in self.state]
+        """Feature names in slot order; values that share a name are one feature."""
+        return [n for _, n, _ in self.features()]
+
+    def features(self) -> list[tuple[str, str, list[str]]]:
+        """For each feature, the profile column to look in, its name and its values."""
+        values: dict[tuple[str, str], list[str]] = {}
+        for column, pairs in (("os_versions", self.os), ("states", self.state)):
+            for value, name in pairs:
+                values.setdefault((column, name), []).append(value)
+        return [(column, name, found) for (column, name), found in values.items()]
 
     def to_rows(self) -> list[tuple[str, str, str]]:
         return [("os", v, n) for v, n in self.os] + [("state", v, n) for v, n in self.state]
@@ -117,23 +128,19 @@ def one_hot_columns(profile: DataFrame, vocab: Vocabulary) -> list[Column]:
 
     Values outside the vocabulary give all zeros; no new column appears.
     """
-    cols = [
-        F.coalesce(F.array_contains("os_versions", F.lit(v)).cast("int"), F.lit(0)).alias(n)
-        for v, n in vocab.os
-    ]
-    cols += [
-        F.coalesce(F.array_contains("states", F.lit(v)).cast("int"), F.lit(0)).alias(n)
-        for v, n in vocab.state
-    ]
-    return cols
+    return [_has_any(column, values).alias(name) for column, name, values in vocab.features()]
+
+
+def _has_any(column: str, values: list[str]) -> Column:
+    """1 if the user's set holds one of the values, else 0."""
+    return F.coalesce(F.arrays_overlap(column, F.array(*[F.lit(v) for v in values])).cast("int"), F.lit(0))
 
 
 def categorical_one_hot(profile: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Long form: one row per user and vocabulary entry with a 0/1 value."""
     entries = [
-        F.struct(F.lit(n).alias("feature"), F.array_contains(col, F.lit(v)).cast("int").alias("value"))
-        for col, pairs in (("os_versions", vocab.os), ("states", vocab.state))
-        for v, n in pairs
+        F.struct(F.lit(name).alias("feature"), _has_any(column, values).alias("value"))
+        for column, name, values in vocab.features()
     ]
     if not entries:
         return profile.select("user_id", F.lit(None).cast("string").alias("feature"),
@@ -168,17 +175,57 @@ class Quartiles:
 
 def fit_quartiles(features: DataFrame) -> Quartiles:
     """Discrete quartiles: the smallest v with at least 25% (75%) of users at or below it."""
-    aggs = []
-    for c in NUMERIC_FEATURES:
-        for p in (25, 75):
-            aggs.append(F.expr(
-                f"percentile_disc(0.{p}) within group (order by cast({c} as double))"
-            ).alias(f"{c}__q{p}"))
-    row = features.agg(*aggs).collect()[0]
-    return Quartiles(
-        {c: row[f"{c}__q25"] for c in NUMERIC_FEATURES},
-        {c: row[f"{c}__q75"] for c in NUMERIC_FEATURES},
-    )
+    found = discrete_quantiles(features, NUMERIC_FEATURES, (0.25, 0.75))
+    return Quartiles({c: found[c, 0.25] for c in NUMERIC_FEATURES}, {c: found[c, 0.75] for c in NUMERIC_FEATURES})
+
+
+def discrete_quantiles(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], bins: int = 1024
+) -> dict[tuple[str, float], float | None]:
+    """For each column and share, the smallest value with at least that share of values at or below it.
+
+    Exact at any size: each pass counts values in ``bins`` equal bins between
+    the bounds known so far, and the next one looks only into the bin that
+    holds the quantile, until one value is left. Only bin counts leave the
+    tasks. ``rows`` is read a few times. Null where a column has no values.
+    """
+    values = {c: F.col(c).cast("double") for c in columns}
+    first = rows.agg(*[f(values[c]).alias(f"{k}_{i}") for i, c in enumerate(columns)
+                       for k, f in (("n", F.count), ("low", F.min), ("high", F.max))]).first()
+    found: dict[tuple[str, float], float | None] = {}
+    # For each quantile still looked for: lowest and highest value it can have, and its rank between them.
+    wanted = {}
+    for i, c in enumerate(columns):
+        for share in shares:
+            found[c, share] = None
+            if first[f"n_{i}"]:
+                rank = max(1, ceil(round(share * first[f"n_{i}"], 6)))
+                wanted[c, share] = (first[f"low_{i}"], first[f"high_{i}"], rank)
+    while wanted:
+        keys = list(wanted)
+        cells = []
+        for i, (c, share) in enumerate(keys):
+            low, high, _ = wanted[c, share]
+            width = (high - low) or 1.0
+            bin_ = F.least(F.floor((values[c] - low) / width * bins), F.lit(bins - 1))
+            inside = (values[c] >= low) & (values[c] <= high)
+            cells.append(F.when(inside, F.struct(F.lit(i).alias("key"), bin_.alias("bin"), values[c].alias("v"))))
+        counted = rows.select(F.explode(F.array(*cells)).alias("cell")).where("cell is not null").groupBy(
+            "cell.key", "cell.bin").agg(F.count(F.lit(1)).alias("n"), F.min("cell.v").alias("low"), F.max("cell.v").alias("high"))
+        bins_of = defaultdict(list)
+        for r in counted.collect():
+            bins_of[keys[r["key"]]].append((r["bin"], r["n"], r["low"], r["high"]))
+        for key in keys:
+            rank = wanted.pop(key)[2]
+            for _, n, low, high in sorted(bins_of[key]):
+                if n >= rank:
+                    break
+                rank -= n
+            if low == high:
+                found[key] = low
+            else:
+                wanted[key] = (low, high, rank)
+    return found
 
 
 def robust_scale_columns(q: Quartiles) -> list[Column]:
@@ -219,24 +266,18 @@ def to_long(wide: DataFrame, names: list[str]) -> DataFrame:
 def page_count_pivot(clean: DataFrame) -> DataFrame:
     """Events per user and page for every pair, zero-filled.
 
-    The pages are the distinct pages of the clean log (a bounded vocabulary,
-    checked like the others); each user's counts come from one grouped count
-    and are laid over the page list without a cross join.
+    The distinct pages are one row that every task gets; each user's counts
+    come from one grouped count and are laid over that list.
     """
-    pages = [r["page"] for r in clean.select("page").distinct().limit(MAX_VOCABULARY + 1).collect()]
-    if len(pages) > MAX_VOCABULARY:
-        raise ValueError(f"page has more than {MAX_VOCABULARY} distinct values")
-    pages = sorted((p for p in pages if p is not None), key=lambda p: p.encode())
-    if not pages:
-        return clean.select("user_id", "page", F.lit(0).cast("bigint").alias("events")).limit(0)
+    visits = clean.where(F.col("page").isNotNull())
+    pages = visits.select("page").distinct().agg(F.array_sort(F.collect_list("page")).alias("pages"))
     per_user = (
-        clean.where(F.col("page").isNotNull())
-        .groupBy("user_id", "page").count()
+        visits.groupBy("user_id", "page").count()
         .groupBy("user_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("page", "count"))).alias("counts"))
     )
-    return per_user.select(
-        "user_id", F.explode(F.array(*[F.lit(p) for p in pages])).alias("page"), "counts"
+    return per_user.crossJoin(F.broadcast(pages)).select(
+        "user_id", F.explode("pages").alias("page"), "counts"
     ).select(
         "user_id", "page",
         F.coalesce(F.element_at("counts", F.col("page")), F.lit(0)).cast("bigint").alias("events"),

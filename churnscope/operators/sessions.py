@@ -57,7 +57,7 @@ def daily_active_users(clean: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_listeners(clean: DataFrame, signed: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_daily_listeners(clean: DataFrame, signed: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Distinct listeners per day and overall from mergeable HLL sketches.
 
     One sketch per day is built from signed-in plays; the whole-log figure

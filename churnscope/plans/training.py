@@ -10,11 +10,11 @@ starts from it, and a lost executor recomputes nothing upstream.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.config import MAX_VOCABULARY
 from churnscope.operators import features
 from churnscope.operators.features import Quartiles, Vocabulary
 from churnscope.operators.splits import fold_of, user_split
@@ -27,7 +27,12 @@ class TrainingData:
 
     profile: DataFrame
     vocab: Vocabulary
-    quartiles: Quartiles
+    saved_quartiles: Quartiles | None = None
+
+    @cached_property
+    def quartiles(self) -> Quartiles:
+        """Quartiles of the numeric features, computed when first needed."""
+        return self.saved_quartiles or features.fit_quartiles(features.user_feature_table(self.profile))
 
     def slots(self, target: str) -> list[str]:
         return features.feature_slots(self.vocab, target)
@@ -51,27 +56,18 @@ def vocabulary_from_profile(profile: DataFrame) -> Vocabulary:
     prefix = F.when(F.col("kind") == "os", F.lit("os_")).otherwise(F.lit("state_"))
     named = values.select("kind", "value", F.concat(prefix, F.regexp_replace(
         F.lower("value"), "[^a-z0-9]+", "_")).alias("name"))
-    rows = named.limit(2 * MAX_VOCABULARY + 1).collect()
-    vocab = Vocabulary.from_rows([(r["kind"], r["value"], r["name"]) for r in rows])
-    for kind, pairs in (("os", vocab.os), ("state", vocab.state)):
-        if len(pairs) > MAX_VOCABULARY:
-            raise ValueError(f"{kind} has more than {MAX_VOCABULARY} distinct values")
-        names = [n for _, n in pairs]
-        if len(set(names)) != len(names):
-            raise ValueError(f"{kind} feature names collide after renaming")
-    return vocab
+    return Vocabulary.from_rows([(r["kind"], r["value"], r["name"]) for r in named.collect()])
 
 
 def prepare(clean: DataFrame, path: str | None = None) -> TrainingData:
-    """Profile every user of ``clean`` (written to ``path`` when given) and fit vocabulary and quartiles."""
+    """Profile every user of ``clean`` (written to ``path`` when given) and fit the vocabulary."""
     profile = features.user_profile(clean)
     if path is not None:
         profile = write_table(profile, path)
     else:
         profile = profile.persist()
     vocab = vocabulary_from_profile(profile)
-    quartiles = features.fit_quartiles(features.user_feature_table(profile))
-    return TrainingData(profile, vocab, quartiles)
+    return TrainingData(profile, vocab)
 
 
 def naive_bayes_parameters(long_train: DataFrame, features_list: list[str]) -> DataFrame:

@@ -7,12 +7,14 @@ finished step. The folder is, in order of preference:
 2. the session's ``spark.checkpoint.dir`` (the cluster's shared folder);
 3. the SparkContext's checkpoint directory, if one was set in code.
 
-Each run writes under a fresh subfolder, so nothing written earlier is
+Runs write under fresh subfolders. Jobs that keep a table or a checkpoint
+between calls have one folder per data folder. Nothing written earlier is
 overwritten or removed.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +41,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/churnscope/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def kept_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which ``job`` keeps what it knows of ``data_dir`` from call to call."""
+    return f"{work_dir(spark)}/churnscope/{job}/of-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+
+
+def gathered(df: DataFrame, column: str) -> DataFrame:
+    """``df`` dealt by ``column`` so that each value's rows are written to few files; large values are split."""
+    return df.sparkSession.sql(f"SELECT /*+ REBALANCE({column}) */ * FROM {{df}}", df=df)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and return it read back.
 

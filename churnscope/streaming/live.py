@@ -1,18 +1,20 @@
 """Live reports over the activity log arriving as a stream.
 
-Copies of an event (equal in all 18 event fields) are dropped with
-``dropDuplicatesWithinWatermark`` under a watermark on the arrival time
-``received_at``: state only holds events that arrived within the delay
-(7 days by default, well above how far apart re-sent copies arrive), so it
-is bounded by the arrival rate rather than by the log's history. Windows
-and sessions are keyed by event time, so a row that arrives days late
-still lands in its own hour or session. Aggregates run in update mode and
-reach storage through a ``VersionedTable``: a restarted query resumes from
-its checkpoint and a replayed batch is never stored twice.
+Page counts and session hours count each event once, however late a copy
+arrives. So each micro-batch is merged into a stored event table, and only
+events that are new there are summed up, once for each batch of the table. A
+replayed micro-batch adds no events, and a stop between storing and summing is
+made up for in the next run. No streaming state is kept for them.
+
+Cancellations need no copies removed. Their aggregate runs in update mode and
+reaches storage through a ``VersionedTable``.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -26,18 +28,17 @@ from pyspark.sql.types import (
 
 from churnscope.config import (
     DEFAULT_SPAN,
-    EVENT_FIELDS,
     PAGE_CANCEL,
     PAGE_PLAY,
     SECONDS_PER_HOUR,
     LogSpan,
 )
 from churnscope.functions.calendar import utc_hour_start
+from churnscope.plans.event_table import EventTable
+from churnscope.plans.store import hadoop_fs
 from churnscope.sources.schemas import ACTIVITY_LOG_SCHEMA
 from churnscope.streaming.sinks import AppendTable, VersionedTable
 
-COPY_DELAY = "7 days"
-
 
 def read_stream(spark: SparkSession, source: str, schema: StructType = ACTIVITY_LOG_SCHEMA,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,17 +49,38 @@ def read_stream(spark: SparkSession, source: str, schema: StructType = ACTIVITY_
     return reader.parquet(source)
 
 
-def without_copies(ev: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    """Drop re-sent copies that arrive within ``delay`` of the first copy."""
-    return ev.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(EVENT_FIELDS)
-
-
 def _run(query_df: DataFrame, sink, checkpoint: str, mode: str = "update") -> None:
     q = (query_df.writeStream.outputMode(mode).foreachBatch(sink.write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def _stored_events(events: DataFrame, out: str) -> EventTable:
+    """Merge everything that the stream has to offer into the event table under ``out``."""
+    table = EventTable(events.sparkSession, f"{out}/events")
+    q = (events.writeStream.foreachBatch(lambda batch, _: table.merge(batch))
+         .option("checkpointLocation", f"{out}/_checkpoints/events").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return table
+
+
+def _batch_totals(table: EventTable, path: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """``summarise`` of each batch of the event table, computed once per batch and stored under ``path``."""
+    fs, folder = hadoop_fs(table.spark, path)
+
+    def stored() -> dict[str, str]:
+        found = [s.getPath() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return {p.getName().split("-")[0]: p.toString() for p in found if fs.exists(p.suffix("/_SUCCESS"))}
+
+    done = stored()
+    for batch in table.event_batches():
+        name = batch.rsplit("batch=", 1)[1]
+        if name not in done:
+            summarise(table.batch_events(batch)).write.parquet(f"{path}/{name}-{uuid.uuid4().hex[:8]}")
+    totals = list(stored().values())
+    return table.spark.read.parquet(*totals) if totals else None
+
+
 HOURLY_SCHEMA = StructType([
     StructField("window_start", TimestampType()), StructField("page", StringType()),
     StructField("events", LongType()),
@@ -66,7 +88,7 @@ HOURLY_SCHEMA = StructType([
 
 
 def hourly_page_counts(spark: SparkSession, source: str, out: str, span: LogSpan = DEFAULT_SPAN,
-                       delay: str = COPY_DELAY, max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Signed-in events per UTC hour of ts and page; rows outside the span go to a side output.
 
     Two queries share the source: the side output (stateless) and the
@@ -77,15 +99,13 @@ def hourly_page_counts(spark: SparkSession, source: str, out: str, span: LogSpan
     inside = (F.col("ts") >= span.start_ms) & (F.col("ts") < span.end_ms)
     side = AppendTable(spark, f"{out}/outside_span", ACTIVITY_LOG_SCHEMA)
     _run(ev.where(~inside), side, f"{out}/_checkpoints/outside_span", mode="append")
-    counts = (
-        without_copies(ev.where(inside), delay)
-        .groupBy(utc_hour_start(F.col("ts")).alias("window_start"), "page")
-        .agg(F.count(F.lit(1)).alias("events"))
-    )
-    table = VersionedTable(spark, f"{out}/counts", ["window_start", "page"], HOURLY_SCHEMA)
-    _run(counts, table, f"{out}/_checkpoints/counts")
-    table.snapshot()
-    return table.current()
+    totals = _batch_totals(
+        _stored_events(ev.where(inside), out), f"{out}/counts",
+        lambda new: new.groupBy(utc_hour_start(F.col("ts")).alias("window_start"), "page").agg(
+            F.count(F.lit(1)).alias("events")))
+    if totals is None:
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    return totals.groupBy("window_start", "page").agg(F.sum("events").alias("events"))
 
 
 CANCEL_SCHEMA = StructType([
@@ -121,17 +141,18 @@ SESSION_SCHEMA = StructType([
 ])
 
 
-def session_hours(spark: SparkSession, source: str, out: str, delay: str = COPY_DELAY,
+def session_hours(spark: SparkSession, source: str, out: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Plays, listening hours and last ts per (user_id, session_id), copies once."""
     ev = read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     plays = ev.where(F.col("first_name").isNotNull() & (F.col("page") == PAGE_PLAY) & F.col("length").isNotNull())
-    per_session = without_copies(plays, delay).groupBy("user_id", "session_id").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.sum(F.col("length") / SECONDS_PER_HOUR).alias("hours"),
-        F.max("ts").alias("last_ts"),
-    )
-    table = VersionedTable(spark, f"{out}/sessions", ["user_id", "session_id"], SESSION_SCHEMA)
-    _run(per_session, table, f"{out}/_checkpoints/sessions")
-    table.snapshot()
-    return table.current()
+    totals = _batch_totals(
+        _stored_events(plays, out), f"{out}/sessions",
+        lambda new: new.groupBy("user_id", "session_id").agg(
+            F.count(F.lit(1)).alias("plays"),
+            F.sum(F.col("length") / SECONDS_PER_HOUR).alias("hours"),
+            F.max("ts").alias("last_ts")))
+    if totals is None:
+        return spark.createDataFrame([], SESSION_SCHEMA)
+    return totals.groupBy("user_id", "session_id").agg(
+        F.sum("plays").alias("plays"), F.sum("hours").alias("hours"), F.max("last_ts").alias("last_ts"))

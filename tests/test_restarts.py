@@ -78,6 +78,34 @@ def test_hourly_counts_incremental_equals_batch(spark):
     assert side.count() == len(outside)
 
 
+def test_late_copies_and_files_count_once(spark):
+    """A copy a month later adds nothing, and an event in a file that lands after newer ones is not lost."""
+    base, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    play = event(1, 1, 100, "NextSong", "free", 3600, item=1)
+    newer = event(1, 1000, 101, "NextSong", "free", 1800, item=2)
+    copy = event(1, 1, 100, "NextSong", "free", 3600, item=1, received_delay_h=30 * 24)
+    overdue = event(1, 2, 100, "NextSong", "free", 7200, item=3)
+    span = live.LogSpan(T0, T0 + SPAN_DAYS * 86_400_000)
+    for i, rows in enumerate([[play], [newer], [copy, overdue]]):
+        _land(spark, rows, f"{base}/c{i}")
+        sessions = live.session_hours(spark, f"{base}/c*", f"{out}/sessions")
+        counts = live.hourly_page_counts(spark, f"{base}/c*", f"{out}/counts", span=span)
+    got = {r["session_id"]: (r["plays"], r["hours"]) for r in sessions.collect()}
+    assert got == {100: (2, 3.0), 101: (1, 0.5)}
+    assert sorted(r["events"] for r in counts.collect()) == [1, 1, 1]
+
+
+def test_merge_keeps_the_earliest_arrival_in_any_order(spark):
+    first = event(1, 1, 100, "NextSong", "free", 200, item=1, received_delay_h=2)
+    later = event(1, 1, 100, "NextSong", "free", 200, item=1, received_delay_h=6)
+    other = event(2, 1, 100, "Home", "free", item=1)
+    for order in ([first, later], [later, first]):
+        table = EventTable(spark, tempfile.mkdtemp(prefix="t-") + "/events")
+        assert table.merge(frame(spark, [order[0], other])) == 2
+        assert table.merge(frame(spark, [order[1]])) == 0
+        assert_same_rows(table.read().collect(), frame(spark, [first, other]).collect())
+
+
 def test_cancellations_once_per_user(spark):
     base = tempfile.mkdtemp(prefix="src-")
     rows = _rows() + [event(1, 62, 300, "Cancellation Confirmation", "paid", item=2, received_delay_h=40)]
@@ -90,6 +118,13 @@ def test_cancellations_once_per_user(spark):
     assert got[0]["level"] == "paid" and got[0]["cancel_ts"] == T0 + 62 * 3_600_000
 
 
+def test_number_out_of_range_does_not_stop_the_ingest(spark):
+    # A made-up line whose status is too large for its column.
+    lines = spark.createDataFrame(_lines([_event_json(1, 1000, status=3_000_000_000)], "f.json", 0), LOG_LINES_SCHEMA)
+    rows = ingest.deliveries.typed_events(ingest.deliveries.classify(lines)).collect()
+    assert [(r["ts"], r["status"]) for r in rows] == [(1000, None)]
+
+
 def _lines(rows_json, file_name, start_received):
     import datetime as dt
     return [(file_name, i + 1, line, dt.datetime(2026, 11, 27, 12) + dt.timedelta(seconds=start_received + i))
