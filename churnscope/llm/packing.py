@@ -14,6 +14,8 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,8 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A tokenizer with a byte-level split pattern never joins a character with white space after it.
 CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SPACE_BEFORE_SPACE = re.compile(f"[{SPACE}] ")
-# Chunks whose ids a task remembers.
-REMEMBERED = 400_000
+# Chunks whose ids a Python process remembers.
+REMEMBERED = 1_000_000
 
 
 def default_tokenizer() -> str:
@@ -48,12 +50,21 @@ class ChunkIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, prefix: str = ""):
         self.split, self.model, self.prefix = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model, prefix
+        self.marks = {mark: pack("<I", tokenizer.token_to_id(mark)) for mark in ",."}
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = [t.id for piece, _ in self.split(self.prefix + chunk) for t in self.model.tokenize(piece)]
+        if chunk[-1:] in self.marks and chunk[-2:-1].isalpha():
+            # A letter and a mark after it are never in one token.
+            return self[chunk[:-1]] + self.marks[chunk[-1]]
         if len(self) >= REMEMBERED:
             self.clear()
-        self[chunk] = packed = np.array(ids, "<u4").tobytes()
+        if chunk.isalpha() and chunk.isascii():
+            # One word. The tokenizer's byte-level alphabet writes a blank as the letter below.
+            pieces = ["\u0120" + chunk if self.prefix else chunk]
+        else:
+            pieces = [piece for piece, _ in self.split(self.prefix + chunk)]
+        ids = [t.id for piece in pieces for t in self.model.tokenize(piece)]
+        self[chunk] = packed = pack(f"<{len(ids)}I", *ids)
         return packed
 
 
@@ -81,6 +92,12 @@ class Encoder:
         return (self.chunks[first] if first else b"") + b"".join(map(self.after_space.__getitem__, others))
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str) -> Encoder:
+    """The Python process's encoder, whose remembered chunks serve all its tasks."""
+    return Encoder(tokenizer_json)
+
+
 def tokenised_pieces(
     documents: DataFrame,
     tokenizer: str | None = None,
@@ -100,7 +117,7 @@ def tokenised_pieces(
     full = 4 * sequence_tokens
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_json)
+        encoder = encoder_of(tokenizer_json)
         for batch in batches:
             documents, pieces, ids = [], [], []
             for row, text in enumerate(batch.column(1)):
