@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows that one range of a group's order holds on average.
-ROWS_PER_RANGE = 50_000
+ROWS_PER_RANGE = 5_000
 
 
 def hash_range(key: Column, rows: Column) -> Column:
