@@ -56,25 +56,20 @@ def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """3-fold PR AUC of each algorithm over churn training users, plus the mean (fold -1)."""
-    study = Study(spark, data_dir)
-    train = study.train("churn")
-    results = modeling.cross_validate(train, [(a, None, None) for a in modeling.ALGORITHMS])
     rows = []
-    for r in results:
-        rows += [(r.algorithm, k, v) for k, v in enumerate(r.fold_pr_auc)]
-        rows.append((r.algorithm, -1, r.avg_pr_auc))
+    for algorithm, (_, folds) in Study(spark, data_dir).families("churn").items():
+        areas = [v for v in folds if v is not None]
+        rows += [(algorithm, k, v) for k, v in enumerate(folds)]
+        rows.append((algorithm, -1, sum(areas) / len(areas) if areas else None))
     return spark.createDataFrame(rows, "algorithm string, fold int, fold_pr_auc double")
 
 
 def _model_selection(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """Each family cross-validated and refitted on train, then compared on validation users."""
     study = Study(spark, data_dir)
-    train = study.train(target)
-    modeling.cross_validate(train, [(a, None, None) for a in modeling.ALGORITHMS])
     valid = study.split_rows(target, "validation")
     parts = []
-    for algo in modeling.ALGORITHMS:
-        model = modeling.make_estimator(algo).fit(train)
+    for algo, (model, _) in study.families(target).items():
         parts.append(modeling.score(model, valid, algo).withColumn("algorithm", F.lit(algo)))
     scored = parts[0]
     for p in parts[1:]:

@@ -10,9 +10,11 @@
   page, then the larger level). ``downgrade_only``: 'free' exactly for
   downgraded users.
 
-Everything is one ``groupBy(user_id)`` of declarative aggregates
-(``max``, ``max_by``, conditional counts), which Spark combines map-side,
-so a user with a third of all events costs no more than any other.
+Everything is a ``groupBy(user_id)`` of declarative aggregates (``max``,
+``max_by``, conditional counts), which Spark combines map-side, so a user
+with a third of all events costs no more than any other. Where labels are all
+that is asked for, events are first reduced to the latest of each user, page
+and level by a hash aggregate, as ``max_by`` over text has to sort its rows.
 """
 
 from __future__ import annotations
@@ -63,10 +65,15 @@ def finish_labels(per_user: DataFrame) -> DataFrame:
     )
 
 
+def labels_per_user(clean: DataFrame) -> DataFrame:
+    """All label columns of every user, from the latest event of each page and level."""
+    latest = clean.groupBy("user_id", "page", "level").agg(F.max("ts").alias("ts"))
+    return finish_labels(latest.groupBy("user_id").agg(*label_aggregates()))
+
+
 def user_labels(clean: DataFrame) -> DataFrame:
     """One row per user: churn, downgrade, last_change, end_level (both modes)."""
-    per_user = clean.groupBy("user_id").agg(*label_aggregates())
-    return finish_labels(per_user).select(
+    return labels_per_user(clean).select(
         "user_id",
         F.col("churn").cast("int").alias("churn"),
         F.col("downgrade").cast("int").alias("downgrade"),
@@ -78,8 +85,7 @@ def user_labels(clean: DataFrame) -> DataFrame:
 
 def end_level_modes(clean: DataFrame) -> DataFrame:
     """Both end-level definitions beside the last observed level."""
-    per_user = finish_labels(clean.groupBy("user_id").agg(*label_aggregates()))
-    return per_user.select(
+    return labels_per_user(clean).select(
         "user_id",
         "last_level",
         "last_change",

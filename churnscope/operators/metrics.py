@@ -8,9 +8,9 @@ descending order, where a point counts rows scoring at or above it. The
 ROC curve starts at (0, 0); the PR curve starts at recall 0 with the first
 point's precision; areas are trapezoid sums. Rows are first reduced to one
 row per (group, score) with positive and negative counts, so ties cost
-nothing, and each group's curve is a running sum over its distinct scores.
-For groups with very many distinct scores, ``binned_curve_areas`` caps the
-points at a fixed number of quantile thresholds.
+nothing. Each group's scores are then cut into ranges. The ranges' totals are
+added up first, so that only the scores of one range meet in a task.
+``binned_curve_areas`` draws the curve from a fixed number of thresholds.
 """
 
 from __future__ import annotations
@@ -19,65 +19,87 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Ranges that a group's scores are cut into for the running sums.
+SCORE_RANGES = 256
+
+
 def _positive(label: str) -> Column:
     return (F.col(label) == 1).cast("long")
 
 
+def _points(scored: DataFrame, group: list[str], label: str, score: str) -> DataFrame:
+    """One row per group (as the struct ``_g``) and distinct score ``_s``, with its positives and negatives."""
+    return scored.groupBy(F.struct(*group).alias("_g"), F.col(score).cast("double").alias("_s")).agg(
+        F.sum(_positive(label)).alias("_pos"), F.sum(1 - _positive(label)).alias("_neg")
+    )
+
+
+def _count_cuts(rows: DataFrame, most: int) -> DataFrame:
+    """Add ``_at``: how many of the ascending ``_cuts`` (at most ``most``) are not above ``_s``.
+
+    A binary search, one column step per halving; a null score is below all cuts.
+    """
+    rows = rows.withColumn("_at", F.lit(0))
+    for level in reversed(range(most.bit_length())):
+        probe = F.get("_cuts", F.col("_at") + (2**level - 1))
+        rows = rows.withColumn("_at", F.col("_at") + F.when(probe <= F.col("_s"), 2**level).otherwise(0))
+    return rows
+
+
 def curve_areas(scored: DataFrame, group: list[str], label: str, score: str) -> DataFrame:
     """Exact ROC and PR areas per group over one score column.
 
     Output: group columns, n, n_positive, roc_auc, pr_auc. ROC is null
     without a positive or a negative; PR is null without a positive.
     """
-    points = scored.groupBy(*group, F.col(score).alias("_s")).agg(
-        F.sum(_positive(label)).alias("_pos"), F.sum(1 - _positive(label)).alias("_neg")
-    )
-    return _areas_from_points(points, group)
+    return _areas_from_points(_points(scored, group, label, score), group)
 
 
 def _areas_from_points(points: DataFrame, group: list[str]) -> DataFrame:
-    run = Window.partitionBy(*group)
-    ordered = run.orderBy(F.desc("_s"))
-    cum = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    curve = points.select(
-        *group, "_s",
-        F.sum("_pos").over(cum).alias("tp"), F.sum("_neg").over(cum).alias("fp"),
-        F.sum("_pos").over(run).alias("P"), F.sum("_neg").over(run).alias("N"),
-    ).select(
-        *group, "_s", "P", "N",
-        F.try_divide(F.col("tp"), F.col("P")).alias("tpr"),
-        F.try_divide(F.col("fp"), F.col("N")).alias("fpr"),
-        F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).alias("prec"),
+    grid = [i / SCORE_RANGES for i in range(1, SCORE_RANGES)]
+    cuts = points.groupBy("_g").agg(F.array_distinct(F.percentile_approx("_s", grid)).alias("_cuts"))
+    placed = _count_cuts(points.join(cuts, "_g"), SCORE_RANGES - 1).drop("_cuts")
+    run = Window.partitionBy("_g")
+    above = run.orderBy(F.desc("_at")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy("_g", "_at").agg(F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n")).select(
+        "_g", "_at",
+        F.sum("_p").over(run).alias("P"), F.sum("_n").over(run).alias("N"),
+        F.coalesce(F.sum("_p").over(above), F.lit(0)).alias("_p"),
+        F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_n"),
     )
-    steps = curve.select(
-        *group, "P", "N", "tpr", "fpr", "prec",
-        F.lag("tpr", 1, 0.0).over(ordered).alias("tpr0"),
-        F.lag("fpr", 1, 0.0).over(ordered).alias("fpr0"),
-        F.coalesce(F.lag("prec", 1).over(ordered), F.col("prec")).alias("prec0"),
+    upto = Window.partitionBy("_g", "_at").orderBy(F.desc("_s")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    curve = placed.join(ranges, ["_g", "_at"]).select(
+        "_g", "P", "N", "_pos", "_neg",
+        (F.col("_p") + F.sum("_pos").over(upto)).alias("tp"), (F.col("_n") + F.sum("_neg").over(upto)).alias("fp"),
     )
-    return steps.groupBy(*group).agg(
+    # The point before has this one's counts without the rows that score exactly this.
+    tp0, fp0 = F.col("tp") - F.col("_pos"), F.col("fp") - F.col("_neg")
+    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
+    precision0 = F.coalesce(F.try_divide(tp0, tp0 + fp0), precision)
+    return curve.groupBy("_g").agg(
         F.first("P").alias("n_positive"),
         (F.first("P") + F.first("N")).alias("n"),
-        F.sum((F.col("fpr") - F.col("fpr0")) * (F.col("tpr") + F.col("tpr0")) / 2).alias("_roc"),
-        F.sum((F.col("tpr") - F.col("tpr0")) * (F.col("prec") + F.col("prec0")) / 2).alias("_pr"),
+        F.sum(F.try_divide(F.col("_neg"), F.col("N")) * F.try_divide(F.col("tp") + tp0, F.col("P")) / 2).alias("_roc"),
+        F.sum(F.try_divide(F.col("_pos"), F.col("P")) * (precision + precision0) / 2).alias("_pr"),
     ).select(
-        *group, F.col("n").cast("bigint").alias("n"), F.col("n_positive").cast("bigint").alias("n_positive"),
+        *[F.col("_g")[c].alias(c) for c in group],
+        F.col("n").cast("bigint").alias("n"), F.col("n_positive").cast("bigint").alias("n_positive"),
         F.when((F.col("n_positive") > 0) & (F.col("n") > F.col("n_positive")), F.col("_roc")).alias("roc_auc"),
         F.when(F.col("n_positive") > 0, F.col("_pr")).alias("pr_auc"),
     )
 
 
-def roc_pr_by_run(scores: DataFrame, group: list[str] | None = None, label: str = "label") -> DataFrame:
-    """ROC and PR areas from raw scores and from hard predictions, per run."""
+def roc_pr_by_run(scores: DataFrame, group: list[str] | None = None, label: str = "label",
+                  raw: str = "raw_score", prediction: str = "prediction") -> DataFrame:
+    """ROC and PR areas from raw scores and from hard predictions, per run; both in one pass."""
     group = group or ["run_id"]
-    raw = curve_areas(scores, group, label, "raw_score")
-    hard = curve_areas(scores, group, label, "prediction").select(
-        *group, F.col("roc_auc").alias("roc_auc_hard"), F.col("pr_auc").alias("pr_auc_hard")
-    )
-    return raw.join(hard, group).select(
-        *group, "n", "n_positive",
-        F.col("roc_auc").alias("roc_auc_score"), "roc_auc_hard",
-        F.col("pr_auc").alias("pr_auc_score"), "pr_auc_hard",
+    kinds = F.array(*[F.struct(F.lit(hard).alias("hard"), F.col(c).cast("double").alias("value"))
+                      for hard, c in ((False, raw), (True, prediction))])
+    both = curve_areas(scores.select(*group, label, F.inline(kinds)), [*group, "hard"], label, "value")
+    return both.groupBy(*group).agg(
+        F.first("n").alias("n"), F.first("n_positive").alias("n_positive"),
+        *[F.max(F.when(F.col("hard") == hard, F.col(area))).alias(f"{area}_{name}")
+          for area in ("roc_auc", "pr_auc") for hard, name in ((False, "score"), (True, "hard"))],
     )
 
 
@@ -86,26 +108,23 @@ def binned_curve_areas(scored: DataFrame, group: list[str], label: str, score: s
     """ROC and PR areas from at most ``max_points`` thresholds per group.
 
     Groups with at most ``max_points`` distinct scores use every distinct
-    score, so their areas are exact. Larger groups take approximate quantile
-    cut points (plus the minimum score) as thresholds; each threshold's
-    point is still an exact count of rows at or above it, because every row
-    is counted in the bin of the largest threshold not above its score.
+    score, so their areas are exact. Larger groups are cut at quantiles of the
+    positives' scores, as both areas change only slowly between two of these,
+    however rare positives are. Each cut gives two points, with exact counts of
+    the rows above it and of those at or above it.
     """
-    grid = [i / max_points for i in range(max_points)]
-    per_group = scored.groupBy(*group).agg(
-        F.count_distinct(F.col(score)).alias("_d"),
-        F.percentile_approx(F.col(score), grid, accuracy).alias("_q"),
-        F.min(score).alias("_min"),
-    ).select(*group, "_d", F.array_sort(F.array_distinct(F.concat(F.array("_min"), "_q"))).alias("_t"))
-    # One row per group with at most max_points + 1 thresholds: a bounded table.
-    joined = scored.join(F.broadcast(per_group), group)
-    binned_score = F.when(
-        F.col("_d") <= max_points, F.col(score)
-    ).otherwise(F.element_at("_t", F.size(F.filter("_t", lambda t: t <= F.col(score)))))
-    points = joined.groupBy(*group, binned_score.alias("_s")).agg(
-        F.sum(_positive(label)).alias("_pos"), F.sum(1 - _positive(label)).alias("_neg")
+    most = max_points // 2 - 1
+    grid = [i / most for i in range(1, most + 1)]
+    points = _points(scored, group, label, score)
+    sizes = points.groupBy("_g").agg(F.count(F.lit(1)).alias("_d"))
+    cuts = scored.where(F.col(label) == 1).groupBy(F.struct(*group).alias("_g")).agg(
+        F.array_distinct(F.percentile_approx(F.col(score).cast("double"), grid, accuracy)).alias("_cuts")
     )
-    return _areas_from_points(points, group)
+    placed = _count_cuts(points.join(sizes, "_g").join(cuts, "_g", "left"), most)
+    on_cut = F.coalesce(F.get("_cuts", F.col("_at") - 1) == F.col("_s"), F.lit(False)).cast("int")
+    bins = F.when(F.col("_d") <= max_points, F.col("_s")).otherwise((2 * F.col("_at") - on_cut).cast("double"))
+    binned = placed.groupBy("_g", bins.alias("_s")).agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
+    return _areas_from_points(binned, group)
 
 
 def confusion_metrics(scored: DataFrame, group: list[str], label: str = "label",
@@ -146,13 +165,9 @@ def confusion_metrics(scored: DataFrame, group: list[str], label: str = "label",
 def holdout_report(scored: DataFrame, label: str = "label", raw: str = "raw_score",
                    prediction: str = "prediction") -> DataFrame:
     """One row: counts, ROC/PR from raw scores and from predictions, and the weighted metrics."""
-    one = scored.withColumn("_g", F.lit(1))
-    raw_areas = curve_areas(one, ["_g"], label, raw)
-    hard_areas = curve_areas(one, ["_g"], label, prediction).select(
-        "_g", F.col("roc_auc").alias("roc_auc_hard"), F.col("pr_auc").alias("pr_auc_hard"))
-    conf = confusion_metrics(one, ["_g"], label, prediction)
-    return conf.join(raw_areas.select("_g", "n_positive", F.col("roc_auc").alias("roc_auc_score"),
-                                      F.col("pr_auc").alias("pr_auc_score")), "_g").join(hard_areas, "_g").select(
+    one = scored.withColumn("all", F.lit(1))
+    areas = roc_pr_by_run(one, ["all"], label, raw, prediction).drop("n")
+    return confusion_metrics(one, ["all"], label, prediction).join(areas, "all").select(
         F.col("n").alias("n_users"), "n_positive", "tp", "fp", "fn", "tn",
         "roc_auc_score", "pr_auc_score", "roc_auc_hard", "pr_auc_hard",
         "accuracy", "weighted_precision", "weighted_recall", "weighted_f1",

@@ -17,7 +17,7 @@ from churnscope.config import MS_PER_DAY, PAGE_CANCEL, PAGE_PLAY, SECONDS_PER_HO
 from churnscope.functions import calendar, devices, locations
 from churnscope.operators.box import box_summary
 from churnscope.operators.features import listening_hours_expr, tenure_days_expr
-from churnscope.operators.labels import finish_labels, label_aggregates
+from churnscope.operators.labels import finish_labels, label_aggregates, labels_per_user
 from churnscope.operators.snapshots import first_and_last_aggregates
 from churnscope.operators.songs import with_share
 
@@ -58,7 +58,7 @@ def activity_by_dimension(clean: DataFrame) -> DataFrame:
 
 
 def _per_user_labels(ev: DataFrame) -> DataFrame:
-    return finish_labels(ev.groupBy("user_id").agg(*label_aggregates())).select(
+    return labels_per_user(ev).select(
         "user_id", F.col("churn").cast("int").alias("churn"), F.col("downgrade").cast("int").alias("downgrade"),
         "end_level",
     )

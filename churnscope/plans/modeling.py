@@ -18,10 +18,15 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
+    GBTClassificationModel,
     GBTClassifier,
     LinearSVC,
+    LinearSVCModel,
     LogisticRegression,
+    LogisticRegressionModel,
     NaiveBayes,
+    NaiveBayesModel,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
@@ -33,6 +38,13 @@ from churnscope.operators.metrics import curve_areas
 
 SEED = 139
 ALGORITHMS = ["logistic_regression", "gbt", "linear_svm", "random_forest", "naive_bayes"]
+MODEL_CLASSES = {
+    "logistic_regression": LogisticRegressionModel,
+    "gbt": GBTClassificationModel,
+    "linear_svm": LinearSVCModel,
+    "random_forest": RandomForestClassificationModel,
+    "naive_bayes": NaiveBayesModel,
+}
 GBT_GRID = [(4, 16), (4, 32), (5, 16), (5, 32)]
 FOLDS = 3
 
@@ -52,6 +64,14 @@ def make_estimator(algorithm: str, max_depth: int | None = None, max_bins: int |
     raise ValueError(f"unknown algorithm {algorithm}")
 
 
+def fit(algorithm: str, train: DataFrame, max_depth: int | None = None, max_bins: int | None = None):
+    """A fitted model, or the label itself where ``train`` holds only one: nothing can be learned from that."""
+    low, high = train.agg(F.min("label"), F.max("label")).first()
+    if low == high:
+        return float(low or 0)
+    return make_estimator(algorithm, max_depth, max_bins).fit(train)
+
+
 def assemble(wide: DataFrame, slots: list[str]) -> DataFrame:
     """user_id, features (slot order), label, plus split and fold when present."""
     if "label" in slots or "user_id" in slots:
@@ -76,8 +96,11 @@ def score(model, rows: DataFrame, algorithm: str) -> DataFrame:
     """user_id, label, raw_score, probability (null for SVM) and prediction.
 
     raw_score is the positive-class margin; for naive Bayes it is the log
-    odds, so that larger always means more likely positive.
+    odds, so that larger always means more likely positive. A ``model`` that is
+    a bare label gives every user that label.
     """
+    if isinstance(model, float):
+        return rows.select("user_id", "label", *[F.lit(model).alias(c) for c in ("raw_score", "probability", "prediction")])
     out = model.transform(rows)
     raw = vector_to_array("rawPrediction")
     raw_score = raw[1] - raw[0] if algorithm == "naive_bayes" else raw[1]
@@ -115,7 +138,7 @@ def cross_validate(train: DataFrame, candidates: list[tuple[str, int | None, int
 
     def run(task):
         (algo, depth, bins), k = task
-        model = make_estimator(algo, depth, bins).fit(train.where(F.col("fold") != k))
+        model = fit(algo, train.where(F.col("fold") != k), depth, bins)
         return _pr_auc_of(score(model, train.where(F.col("fold") == k), algo))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

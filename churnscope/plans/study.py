@@ -92,6 +92,33 @@ class Study:
     def split_rows(self, target: str, split: str, slots: list[str] | None = None) -> DataFrame:
         return self._subset(target, split, slots)
 
+    # -- comparison of model families ----------------------------------
+    def families(self, target: str) -> dict[str, tuple[object, list[float | None]]]:
+        """Each family's model, fitted on all training users, and its PR AUC in each fold.
+
+        Models and fold results are kept, so a later call loads them.
+        """
+        out = {}
+        for algorithm in modeling.ALGORITHMS:
+            step = f"family_{target}_{algorithm}"
+            done = self.store.finished(step)
+            if done is None:
+                train = self.train(target)
+                folds = modeling.cross_validate(train, [(algorithm, None, None)], parallelism=self.parallelism)[0]
+                model = modeling.fit(algorithm, train)
+                done = self.store.new_attempt(step)
+                constant = model if isinstance(model, float) else None
+                if constant is None:
+                    model.write().save(f"{done}/model")
+                self.store.write_json(f"{done}/meta.json", {"fold_pr_auc": folds.fold_pr_auc, "constant": constant})
+                self.store.mark_done(done)
+            meta = self.store.read_json(f"{done}/meta.json")
+            model = meta["constant"]
+            if model is None:
+                model = modeling.MODEL_CLASSES[algorithm].load(f"{done}/model")
+            out[algorithm] = model, meta["fold_pr_auc"]
+        return out
+
     # -- tuning --------------------------------------------------------
     def tuned(self, target: str, reduced: bool = False) -> TunedModel:
         step = f"tuned_{target}{'_reduced' if reduced else ''}"

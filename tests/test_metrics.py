@@ -76,3 +76,16 @@ def test_binned_areas(spark):
     assert binned[0]["pr_auc"] == pytest.approx(exact[0]["pr_auc"], abs=1e-12)
     assert abs(binned[1]["roc_auc"] - exact[1]["roc_auc"]) < 0.01
     assert abs(binned[1]["pr_auc"] - exact[1]["pr_auc"]) < 0.01
+
+
+def test_binned_areas_with_rare_positives(spark):
+    """20 positives among 20,000 scores, half of them above all others."""
+    rng = random.Random(5)
+    rows = [(0, float(i < 20), rng.random() + (1.0 if i < 10 else 0.0)) for i in range(20000)]
+    df = spark.createDataFrame(rows, "g int, label double, s double")
+    exact = metrics.curve_areas(df, ["g"], "label", "s").first()
+    binned = metrics.binned_curve_areas(df, ["g"], "label", "s").first()
+    assert exact["roc_auc"] == pytest.approx(_brute_roc([(int(l), s) for _, l, s in rows]), abs=1e-9)
+    assert 0.5 <= exact["pr_auc"] < 0.6
+    assert binned["roc_auc"] == pytest.approx(exact["roc_auc"], abs=0.01)
+    assert binned["pr_auc"] == pytest.approx(exact["pr_auc"], abs=0.01)

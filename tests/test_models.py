@@ -42,6 +42,15 @@ def test_planted_signal_is_learned(spark):
     assert sum(imp.values()) == pytest.approx(1.0, abs=1e-9)
 
 
+def test_one_class_in_the_training_rows(spark):
+    """The only positive user is in fold 0, so the models tested there have seen none."""
+    wide = spark.createDataFrame([(f"u{i}", float(i), float(i == 0), i % 3) for i in range(12)],
+                                 "user_id string, x double, label double, fold int")
+    data = modeling.assemble(wide, ["x"])
+    for result in modeling.cross_validate(data, [(a, None, None) for a in modeling.ALGORITHMS]):
+        assert result.fold_pr_auc == [pytest.approx(0.25), None, None], result.algorithm
+
+
 def test_label_is_never_a_feature(spark):
     df = spark.createDataFrame([("u", 1.0, 0.0)], "user_id string, x double, label double")
     with pytest.raises(ValueError):
@@ -121,12 +130,16 @@ def test_single_fits(spark, slots):
     assert len(rf) == valid and all(0 <= r["probability"] <= 1 for r in rf)
 
 
-def test_cross_validation_and_selection(spark):
+def test_cross_validation(spark):
     cv = models.cross_validated_pr_auc(spark, data_dir(SCALE)).collect()
     assert {r["algorithm"] for r in cv} == set(modeling.ALGORITHMS)
     assert sorted({r["fold"] for r in cv}) == [-1, 0, 1, 2]
     assert all(r["fold_pr_auc"] is None or 0 <= r["fold_pr_auc"] <= 1 for r in cv)
-    sel = models.churn_model_selection(spark, data_dir(SCALE)).collect()
+
+
+@pytest.mark.parametrize("job", [models.churn_model_selection, models.downgrade_model_selection])
+def test_model_selection(spark, job):
+    sel = job(spark, data_dir(SCALE)).collect()
     assert {r["algorithm"] for r in sel} == set(modeling.ALGORITHMS)
     for r in sel:
         assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["n_users"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from churnscope.jobs import activity, events, features, reports, scores
+from churnscope.jobs import activity, deliveries, events, features, reports, scores
 from tests.conftest import data_dir
 
 NATIVE_JOBS = [
@@ -39,3 +39,14 @@ def test_scan_reads_only_needed_columns(spark):
 def test_copies_collapse_in_one_exchange(spark):
     plan = _plan(events.clean_log(spark, data_dir("sf0.01")))
     assert plan.count("Exchange") == 1
+
+
+def test_each_delivered_line_is_parsed_once(spark):
+    plan = _plan(deliveries.quarantine_report(spark, data_dir("sf0.01")))
+    assert plan.lower().count("parsejson") == 1
+
+
+def test_labels_hash_events_before_any_sort(spark):
+    plan = _plan(events.user_labels(spark, data_dir("sf0.01")))
+    scan_side = plan[plan.rindex("Aggregate(") - len("Hash") :]
+    assert scan_side.startswith("HashAggregate(")
