@@ -81,16 +81,22 @@ NOTICE_GRAMS = {family: [grams(n) for n in notices] for family, notices in NOTIC
 COLUMNS = {g: i for i, g in enumerate(sorted(set().union(*(g for x in NOTICE_GRAMS.values() for g in x))))}
 
 
+def notice_grams(text: str) -> set[tuple[str, ...]]:
+    """Those word pairs and triples of a text that some notice has; a few, however long the text."""
+    words = WORDS.findall(text.lower())
+    return COLUMNS.keys() & zip(words, words[1:]) | COLUMNS.keys() & zip(words, words[1:], words[2:])
+
+
 def similarity(found: set[tuple[str, ...]], family: str) -> float:
     """Largest share of one of the family's notices that the text's n-grams cover."""
     return max(len(found & notice) / len(notice) for notice in NOTICE_GRAMS[family])
 
 
 def features(texts: list[set[tuple[str, ...]]]) -> np.ndarray:
-    """Rows of n-gram indicators of unit length; n-grams that no notice has don't count."""
+    """Rows of n-gram indicators of unit length, from the :func:`notice_grams` of each text."""
     rows = np.zeros((len(texts), len(COLUMNS)), np.float32)
     for row, found in zip(rows, texts):
-        if columns := [COLUMNS[g] for g in found if g in COLUMNS]:
+        if columns := [COLUMNS[g] for g in found]:
             row[columns] = len(columns) ** -0.5
     return rows
 
@@ -130,13 +136,12 @@ def train(background: list[str], seed: int = 0) -> Classifier:
             words = notice.split()
             for copy in range(COPIES):
                 kept = [w for w in words if not copy or rng.random() > 0.1]
-                around = [list(rng.choice(spare, rng.integers(0, 12))) if copy else [] for _ in range(2)]
-                rows.append(grams(" ".join([*around[0], *kept, *around[1]])))
+                around = [[spare[i] for i in rng.integers(len(spare), size=rng.integers(12))] if copy else [] for _ in range(2)]
+                rows.append(notice_grams(" ".join([*around[0], *kept, *around[1]])))
                 labels.append(label)
     for paragraph in ordinary:
-        found = grams(paragraph)
         # Without any n-gram of a notice, paragraphs are all the same row.
-        if not COLUMNS.keys().isdisjoint(found) and max(similarity(found, family) for family in NOTICES) < MIN_SIMILARITY / 2:
+        if (found := notice_grams(paragraph)) and max(similarity(found, family) for family in NOTICES) < MIN_SIMILARITY / 2:
             rows.append(found)
             labels.append(len(NOTICES))
         if len(rows) >= BACKGROUND_PARAGRAPHS:
@@ -175,7 +180,7 @@ def find_notices(documents: DataFrame, background_documents: int = BACKGROUND_DO
             for row, text in enumerate(batch.column(1)):
                 for number, paragraph in enumerate(text.as_py().split("\n")):
                     # Without any n-gram of a notice, nothing speaks for a licence.
-                    if not COLUMNS.keys().isdisjoint(own := grams(paragraph)):
+                    if own := notice_grams(paragraph):
                         places.append((row, number))
                         found.append(own)
             out = []
