@@ -40,6 +40,11 @@ def utc_hour_start(ts_ms: Column) -> Column:
     return F.timestamp_millis(ts_ms - F.pmod(ts_ms, F.lit(_MS_PER_HOUR)))
 
 
+def week_start(date: Column) -> Column:
+    """Monday of the week that a date lies in."""
+    return F.date_sub(date, F.weekday(date))
+
+
 def weekday_sunday0(date: Column) -> Column:
     """Day of week of a date with Sunday 0 to Saturday 6."""
     return F.dayofweek(date) - 1
