@@ -165,10 +165,11 @@ def _search_shards(radius: int, tree_size: int):
             bits = np.concatenate([bits, batch.column(1).to_numpy().view(np.uint64)])
             if len(shards) < SEARCH_ROWS:
                 continue
-            unfinished = shards == shards[-1]
+            # The rows may start with the rest of the crowded shard and end in another large one.
+            before, unfinished = crowded, shards == shards[-1]
             if unfinished.sum() > tree_size:
                 crowded, unfinished = shards[-1], np.zeros(len(shards), bool)
-            yield from closed(shards[~unfinished], bits[~unfinished], crowded)
+            yield from closed(shards[~unfinished], bits[~unfinished], before)
             shards, bits = shards[unfinished], bits[unfinished]
         yield from closed(shards, bits, crowded)
 

@@ -121,6 +121,23 @@ def test_simhash_groups_match_all_pairs(documents, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def plain_groups(bits: set[int], radius: int) -> set[frozenset[int]]:
+    """The groups of two or more fingerprints that all pairs within the radius connect."""
+    bits, groups = sorted(bits), defaultdict(set)
+    for b, root in zip(bits, plain_components(bits, radius)):
+        groups[root].add(b)
+    return {frozenset(g) for g in groups.values() if len(g) > 1}
+
+
+def linked_groups(spark, bits: set[int], radius: int, tree_size: int) -> set[frozenset[int]]:
+    """The groups that the links found by shards connect."""
+    table = spark.createDataFrame([(int(np.uint64(b).astype(np.int64)),) for b in sorted(bits)], "bits bigint")
+    groups = defaultdict(set)
+    for r in connected_components(simhash.fingerprint_links(table, radius, tree_size)).collect():
+        groups[r.root].add(r.node % 2**64)
+    return {frozenset(g) for g in groups.values()}
+
+
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
 @pytest.mark.parametrize("tree_size", [4096, 3])
 def test_links_connect_as_all_pairs_do(spark, radius, tree_size):
@@ -130,18 +147,27 @@ def test_links_connect_as_all_pairs_do(spark, radius, tree_size):
         for _ in range(25):
             start ^= 1 << rng.randrange(64) | 1 << rng.randrange(8)
             bits.add(start)
-    bits = sorted(bits)
-    table = spark.createDataFrame([(int(np.uint64(b).astype(np.int64)),) for b in bits], "bits bigint")
-    members = connected_components(simhash.fingerprint_links(table, radius, tree_size)).collect()
-    found = {r.node % 2**64: r.root for r in members}
-    groups = defaultdict(set)
-    for b, root in zip(bits, plain_components(bits, radius)):
-        groups[root].add(b)
-    expected = {frozenset(g) for g in groups.values() if len(g) > 1}
-    by_root = defaultdict(set)
-    for b, root in found.items():
-        by_root[root].add(b)
-    assert {frozenset(g) for g in by_root.values()} == expected
+    assert linked_groups(spark, bits, radius, tree_size) == plain_groups(bits, radius)
+
+
+def test_large_shards_cut_by_full_buffers_lose_no_links(spark, monkeypatch):
+    """Neighbours here share the lowest band only, and one task meets all shards a few rows at a time."""
+    rng = random.Random(3)
+    bits = set()
+    for shard in range(40):
+        for _ in range(rng.randint(2, 12)):
+            start = rng.getrandbits(43) << 21 | shard
+            bits |= {start, start ^ 1 << rng.randrange(21, 42) ^ 1 << rng.randrange(43, 64)}
+    monkeypatch.setattr(simhash, "SEARCH_ROWS", 16)
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert linked_groups(spark, bits, 2, 3) == plain_groups(bits, 2)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def plain_targets(sizes: dict) -> dict:
