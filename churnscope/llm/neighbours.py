@@ -5,7 +5,7 @@ distance is the squared true distance times a chi-square variable. A kd-tree
 holds the projections. A query takes leaves in the order of their projected
 distance and computes the true distances of their vectors. It stops once a
 vector nearer than the best found would, with high probability, have been seen
-already.
+already, and no leaf is left that may hold copies of the last one found.
 
 Vectors are dealt to shards of bounded size, each with a tree of its own, and
 queries come in blocks. The best of all shards are merged by Spark.
@@ -42,6 +42,7 @@ class KdTree:
     """Leaves of a kd-tree over projected vectors: their rows and bounding boxes."""
 
     def __init__(self, points: np.ndarray, leaf_size: int = LEAF_SIZE):
+        self.points = points
         self.leaves, pending = [], [np.arange(len(points))]
         while pending:
             rows = pending.pop()
@@ -67,8 +68,12 @@ def search(
     """Squared distances and rows of the ``count`` vectors nearest to ``query``, but for the one with its id.
 
     Each look at the stopping test takes twice as many leaves as the last.
+    Equal vectors have one projected point, so all leaves as near as that of
+    the last vector found are read, and ties go to the smallest ids.
     """
     distance = tree.distances(point)
+    # Projections of equal vectors may differ by rounding.
+    rounding = 1e-9 * np.sqrt((query**2).sum())
     order = np.argsort(distance)
     best, rows, start, take = np.zeros(0), np.zeros(0, np.int64), 0, 4
     while start < len(order):
@@ -81,6 +86,8 @@ def search(
         start, take = start + take, take * 2
         if start < len(order) and len(best) == count:
             left = distance[order[start]]
+            if np.sqrt(left) <= np.linalg.norm(tree.points[rows[-1]] - point) + rounding:
+                continue
             if best[-1] == 0 or chi_square(left / best[-1], point.shape[0]) >= CERTAINTY:
                 break
     return best, rows

@@ -199,6 +199,19 @@ def test_nearest_vectors_match_brute_force(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_nearest_of_many_equal_vectors_are_those_with_the_smallest_ids(spark):
+    rng = np.random.default_rng(6)
+    same = rng.normal(size=16)
+    points = {int(i): same.tolist() for i in rng.permutation(3000)}
+    points |= {3000 + i: (same + 5 + rng.normal(size=16)).tolist() for i in range(500)}
+    points[4000] = (same + 0.1).tolist()
+    table = spark.createDataFrame(list(points.items()), "vec_id bigint, embedding array<double>")
+    asks = F.col("vec_id").isin(4, 1500, 2999, 4000)
+    found = neighbours.nearest_neighbours(table, asks, 10, shard_rows=2000).orderBy("query_id", "rank").collect()
+    for query in (4, 1500, 2999, 4000):
+        assert [r.vec_id for r in found if r.query_id == query] == [i for i in range(11) if i != query][:10]
+
+
 def test_archive_audit_finds_exactly_the_damage(spark):
     pages = [(i, f"http://site.example/{i}", "text " * (i % 90)) for i in range(300)]
     pages += [(None, None, None), pages[0], pages[0]]
