@@ -1,10 +1,11 @@
-"""Find licence notices in documents, paragraph by paragraph.
+"""Find licence notices in documents, on single lines and wrapped over several.
 
 A logistic regression over word pairs and triples names the licence family of a
 paragraph or calls it unknown. It is trained on varied copies of short notices
 and on ordinary paragraphs of the corpus. Its confidence is calibrated on held-out
 copies. A prediction counts only if the paragraph also holds most of one of the
-family's notices.
+family's notices. Runs of lines that together hold most of a notice are judged
+like paragraphs.
 """
 
 from __future__ import annotations
@@ -83,10 +84,49 @@ COLUMNS = {g: i for i, g in enumerate(sorted(set().union(*(g for x in NOTICE_GRA
 
 def notice_grams(text: str) -> set[tuple[str, ...]]:
     """Those word pairs and triples of a text that some notice has; a few, however long the text."""
-    words = WORDS.findall(text.lower())
+    return grams_of_words(WORDS.findall(text.lower()))
+
+
+def grams_of_words(words: list[str]) -> set[tuple[str, ...]]:
+    """The same for a text given as lower-cased words."""
     return COLUMNS.keys() & zip(words, words[1:]) | COLUMNS.keys() & zip(words, words[1:], words[2:])
 
 
+# Words that the lines between the first and the last of a wrapped notice may have.
+WRAPPED_WORDS = 2 * max(len(WORDS.findall(n.lower())) for notices in NOTICES.values() for n in notices)
+
+
+def wrapped_notices(text: str) -> list[tuple[int, int, set[tuple[str, ...]]]]:
+    """Runs of lines that hold most of some notice, and more of it than without their first or last line.
+
+    Gives the first and last line's number and the run's :func:`notice_grams`.
+    Lines without words are passed over, so a notice may have blank lines.
+    """
+    words, lines = [], []
+    for number, line in enumerate(text.split("\n")):
+        if own := WORDS.findall(line.lower()):
+            lines.append((number, len(words), len(words) + len(own)))
+            words += own
+    every = grams_of_words(words) if len(lines) > 1 else set()
+    wanted = [n for notices in NOTICE_GRAMS.values() for n in notices if len(every & n) >= MIN_SIMILARITY * len(n)]
+    useful, runs = set().union(*wanted), []
+    for i, (first, start, after) in enumerate(lines if wanted else []):
+        if not useful & grams_of_words(words[start : after + 2]):
+            continue
+        found = grams_of_words(words[start:after])
+        for j in range(i + 1, len(lines)):
+            last, begin, end = lines[j]
+            if begin - after > WRAPPED_WORDS:
+                break
+            before, found = found, found | grams_of_words(words[max(start, begin - 2) : end])
+            most = [n for n in wanted if len(found & n) >= max(MIN_SIMILARITY * len(n), len(before & n) + 1)]
+            if most:
+                rest = grams_of_words(words[after:end])
+                if any(len(found & n) > len(rest & n) for n in most):
+                    runs.append((first, last, found))
+    return runs
+
+
 def similarity(found: set[tuple[str, ...]], family: str) -> float:
     """Largest share of one of the family's notices that the text's n-grams cover."""
     return max(len(found & notice) / len(notice) for notice in NOTICE_GRAMS[family])
@@ -128,7 +168,11 @@ class Classifier:
 def train(background: list[str], seed: int = 0) -> Classifier:
     """Fit on notices with words left out and added, and on paragraphs that resemble no notice."""
     rng = np.random.default_rng(seed)
-    ordinary = [p for text in background for p in text.split("\n") if p.strip()]
+    ordinary = []
+    for text in background:
+        # The lines of a wrapped notice are no ordinary text.
+        wrapped = {number for first, last, _ in wrapped_notices(text) for number in range(first, last + 1)}
+        ordinary += [p for number, p in enumerate(text.split("\n")) if p.strip() and number not in wrapped]
     spare = " ".join(ordinary[:2000]).split() or ["text"]
     rows, labels = [], []
     for label, notices in enumerate(NOTICES.values()):
@@ -156,13 +200,29 @@ def train(background: list[str], seed: int = 0) -> Classifier:
     return Classifier(features(rows), np.array(labels), rng.random(len(rows)) < 0.2)
 
 
+def without_overlaps(notices: list[tuple]) -> list[tuple]:
+    """Notices (row, first line, last line, family, confidence, similarity) without those on lines taken by better ones.
+
+    Single lines come first, then the most similar and the shortest runs. The last line's number is left out.
+    """
+    taken, kept = set(), []
+    for row, first, last, *rest in sorted(notices, key=lambda n: (n[2] > n[1], -n[5], n[2] - n[1], n[:2])):
+        lines = {(row, number) for number in range(first, last + 1)}
+        if not lines & taken:
+            taken |= lines
+            kept.append((row, first, *rest))
+    return sorted(kept)
+
+
 def find_notices(documents: DataFrame, background_documents: int = BACKGROUND_DOCUMENTS) -> DataFrame:
-    """One row per paragraph that holds a licence notice.
+    """One row per licence notice: a paragraph that holds one, or the first line of a wrapped one.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
     Paragraphs are lines, numbered from 0. Returns ``doc_id``, ``paragraph``,
     ``family``, ``confidence`` (of the classifier) and ``similarity`` (share of
-    the nearest notice's word pairs and triples that the paragraph has).
+    the nearest notice's word pairs and triples that the paragraph has). A run
+    of lines counts where none of its lines holds a notice alone; of runs that
+    overlap, the one most similar to its notice is given, then the shortest.
 
     The classifier sees ordinary text from at most ``background_documents``
     documents, chosen by a hash of their ids. Null and empty texts have no
@@ -181,8 +241,11 @@ def find_notices(documents: DataFrame, background_documents: int = BACKGROUND_DO
                 for number, paragraph in enumerate(text.as_py().split("\n")):
                     # Without any n-gram of a notice, nothing speaks for a licence.
                     if own := notice_grams(paragraph):
-                        places.append((row, number))
+                        places.append((row, number, number))
                         found.append(own)
+                for first, last, own in wrapped_notices(text.as_py()):
+                    places.append((row, first, last))
+                    found.append(own)
             out = []
             for start in range(0, len(found), 4096):
                 part = found[start : start + 4096]
@@ -192,6 +255,7 @@ def find_notices(documents: DataFrame, background_documents: int = BACKGROUND_DO
                         near = similarity(part[i], FAMILIES[best])
                         if near >= MIN_SIMILARITY:
                             out.append((*places[start + i], FAMILIES[best], float(chance[i, best]), near))
+            out = without_overlaps(out)
             row, number, family, confidence, near = zip(*out) if out else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [

@@ -119,6 +119,35 @@ def test_licence_notices_are_found_and_named(spark):
     assert licences.find_notices(documents.limit(0)).count() == 0
 
 
+def test_wrapped_licence_notices_are_found_once(spark):
+    """The notices have their usual wording and line breaks; the text around them is made up."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:"""
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or"""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License."""
+    narrow = "\n".join(mit.split())
+    prose = "The lamp stood on the table.\nUnder the terms of the game, a public vote was held.\nA copy of the file"
+    texts = {"MIT": [mit, narrow], "BSD": [bsd], "GPL": [gpl], "Apache-2.0": [apache]}
+    rows, expected = [], Counter()
+    for family, notices in texts.items():
+        for notice in notices:
+            for gap in ("\n", "\n\n"):
+                expected[len(rows), 2 + len(gap), family] += 1
+                rows.append((len(rows), gap.join([prose, notice, prose]), None, None))
+    expected.update([(len(rows), 0, "MIT"), (len(rows), 4, "GPL"), (len(rows), 7, "BSD")])
+    rows.append((len(rows), "\n".join([mit, gpl, bsd]), None, None))
+    rows += [(100 + i, "\n".join([prose] * 30), None, None) for i in range(5)]
+    found = licences.find_notices(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert Counter((r.doc_id, r.paragraph, r.family) for r in found) == expected
+
+
 def made_up_conversations() -> list[tuple]:
     """Invented turns with control strings, empty and null texts, odd roles and repeated rows."""
     rng = random.Random(2)
