@@ -148,6 +148,21 @@ you may not use this file except in compliance with the License."""
     assert Counter((r.doc_id, r.paragraph, r.family) for r in found) == expected
 
 
+def test_gnu_licences_are_told_apart(spark):
+    header = (
+        "This {} is free software; you can redistribute it and/or modify{}it under the terms of the GNU {}General Public"
+        "{}License as published by the Free Software Foundation, either version 3 of the License, or any later version."
+    )
+    rows, expected = [], Counter()
+    for family, name in {"GPL": "", "LGPL": "Lesser ", "AGPL": "Affero "}.items():
+        for work in ("program", "library", "file"):
+            for gap in (" ", "\n"):
+                expected[len(rows), 0, family] += 1
+                rows.append((len(rows), header.format(work, gap, name, gap), None, None))
+    found = licences.find_notices(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert Counter((r.doc_id, r.paragraph, r.family) for r in found) == expected
+
+
 def made_up_conversations() -> list[tuple]:
     """Invented turns with control strings, empty and null texts, odd roles and repeated rows."""
     rng = random.Random(2)
