@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope import storage
-from churnscope.llm import exact_dedup, licences, mixing, neighbours, packing, quality, simhash, toxicity
+from churnscope.llm import exact_dedup, licences, minhash, mixing, neighbours, packing, quality, simhash, toxicity
 from churnscope.llm.labelled import hash_fold
 from churnscope.llm.text import word_count
 
@@ -38,6 +38,11 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, data_dir, "documents"), shingle_words=3, radius=2)
 
 
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 percent of their distinct 2-word shingles."""
+    return minhash.near_duplicates(table(spark, data_dir, "documents"), shingle_words=2, percent=80)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; a quarter of the labels is held out from training."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text", (hash_fold(4) == 2).alias("held_out"))
