@@ -71,9 +71,9 @@ class EventTable:
         """Committed folders of new events; each event is in one of them."""
         return [b for b in self.committed_batches() if not b.endswith(EARLIER)]
 
-    def batch_events(self, batch: str) -> DataFrame:
-        """The events that one merge added."""
-        return self._rows([batch])
+    def batch_events(self, *batches: str) -> DataFrame:
+        """The events that these merges added."""
+        return self._rows(list(batches))
 
     def _stored(self, dates: Column | None = None) -> DataFrame:
         """Stored events with their ``event_date`` and earliest arrival, for the dates that pass a filter."""

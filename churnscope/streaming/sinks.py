@@ -98,6 +98,10 @@ class AppendTable:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         self.inner.write_batch(df, batch_id)
 
+    def append(self, df: DataFrame) -> None:
+        """Add rows outside a stream, as the next batch."""
+        self.inner.write_batch(df, max((b for b, _ in self.inner._committed()), default=-1) + 1)
+
     def read(self) -> DataFrame:
         batches = [p for _, p in self.inner._committed("b")]
         if not batches:

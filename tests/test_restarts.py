@@ -12,9 +12,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from churnscope.jobs import deliveries as jobs
 from churnscope.operators import cleaning, features
 from churnscope.plans.event_table import EventTable
 from churnscope.sources.schemas import LOG_LINES_SCHEMA
+from churnscope.storage import kept_dir
 from churnscope.streaming import ingest, live
 from tests.compare import assert_same_rows
 from tests.events import T0, event, frame
@@ -125,6 +127,42 @@ def test_number_out_of_range_does_not_stop_the_ingest(spark):
     assert [(r["ts"], r["status"]) for r in rows] == [(1000, None)]
 
 
+def test_a_line_is_one_whole_object(spark):
+    # Made-up lines: events that share a line, text after an event, repeated keys and very large numbers.
+    one, two = _event_json(1, 1000), _event_json(2, 2000)
+    large = 2**70
+    cases = {
+        f"{one} {two}": "not_json", f"{one},{two}": "not_json", f"{one}]": "not_json", f"{one}}} x": "not_json",
+        f"{one}] {two}": "not_json", f'{one},"x":1': "not_json", f"[{one}]": "not_json", "null": "not_json", " ": "not_json",
+        f" {one}\t": None, one[:-1] + ', "page": "Home"}': None, one[:-1] + ', "new": 1, "new": 2}': None,
+        _event_json(1, 3, registration=large): None, _event_json(1, 3, registration=1.0): "wrong_type",
+        _event_json(1, large): "wrong_type", _event_json(1, 3, userId=7): "wrong_type", "{}": "missing_field",
+    }
+    lines = spark.createDataFrame(_lines(cases, "f.json", 0), LOG_LINES_SCHEMA)
+    classified = ingest.deliveries.classify(lines)
+    assert {r["line"]: r["reason"] for r in classified.collect()} == cases
+    events = {r["line_no"]: r for r in ingest.deliveries.typed_events(classified).collect()}
+    assert events[11]["page"] == "Home" and events[13]["registration"] is None
+
+
+def test_merge_keeps_invalid_lines_and_labels_keep_their_table(spark, tmp_path):
+    # A made-up log and two deliveries: a user cancels in the first, and a line is cut off.
+    frame(spark, [event(1, 1, 5, "Home", "free"), event(2, 1, 6, "Home", "paid")]).write.parquet(f"{tmp_path}/activity_log.parquet")
+    lines = [_event_json(1, T0 + 9_000_000, page="Cancellation Confirmation"), '{"ts": 3000, "userId": "3"']
+    spark.createDataFrame(_lines(lines, "f1.json", 0), LOG_LINES_SCHEMA).write.parquet(f"{tmp_path}/log_lines.parquet")
+    data = str(tmp_path)
+    for _ in range(2):
+        assert jobs.merge_event_deliveries(spark, data).count() == 3
+        kept = ingest.AppendTable(spark, kept_dir(spark, "merge_event_deliveries", data) + "/quarantine", ingest.QUARANTINE_SCHEMA)
+        assert [r["line_no"] for r in kept.read().collect()] == [2]
+        got = {r["user_id"]: (r["churn"], r["changed"]) for r in jobs.incremental_user_labels(spark, data).collect()}
+        assert got == {"1": (1, True), "2": (0, False)}
+    more = [_event_json(4, T0 + 9_500_000)]
+    spark.createDataFrame(_lines(more, "f2.json", 50), LOG_LINES_SCHEMA).write.mode("append").parquet(f"{tmp_path}/log_lines.parquet")
+    got = {r["user_id"]: (r["churn"], r["changed"]) for r in jobs.incremental_user_labels(spark, data).collect()}
+    assert got == {"1": (1, True), "2": (0, False), "4": (0, True)}
+
+
 def _lines(rows_json, file_name, start_received):
     import datetime as dt
     return [(file_name, i + 1, line, dt.datetime(2026, 11, 27, 12) + dt.timedelta(seconds=start_received + i))
