@@ -7,6 +7,7 @@ check them in one place.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 # The 19 columns of the activity log, in table order.
@@ -107,3 +108,6 @@ class LogSpan:
 
 # The span of the delivered activity log: 2026-10-01 to 2026-12-01 UTC.
 DEFAULT_SPAN = LogSpan(start_ms=1_790_812_800_000, end_ms=1_796_083_200_000)
+
+# Monday of the log's first whole week, with which later behaviour is compared.
+DRIFT_BASELINE = dt.date(2026, 10, 5)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.config import DRIFT_BASELINE
 from churnscope.jobs.events import clean_log, signed_in_events
-from churnscope.operators import features, importance, splits
+from churnscope.operators import drift, features, importance, splits
 from churnscope.plans import training
 from churnscope.sources.tables import read_importance_scores, read_model_runs
 from churnscope.storage import new_run_dir, write_table
@@ -66,6 +69,11 @@ def nested_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.nested_split(signed_in_events(spark, data_dir).select("user_id"))
 
 
+def feature_drift(spark: SparkSession, data_dir: str, baseline: dt.date = DRIFT_BASELINE) -> DataFrame:
+    """How far users' weekly behaviour has moved since the ``baseline`` week, given by its Monday."""
+    return drift.feature_drift(clean_log(spark, data_dir), baseline)
+
+
 def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes class priors and feature log probabilities over churn training users."""
     data = training_data(spark, data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.jobs.events import clean_log, signed_in_events
-from churnscope.operators import lifecycle
+from churnscope.operators import history, lifecycle
 from churnscope.sources.tables import read_activity_log
 
 
@@ -27,3 +27,13 @@ def churn_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.arrival_volumes(read_activity_log(spark, data_dir))
+
+
+def event_plan_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean event beside the plan that the user's last plan change put them on."""
+    return history.plan_at_events(clean_log(spark, data_dir))
+
+
+def plan_change_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who get to each step on the way to an upgrade, and from a downgrade to leaving."""
+    return history.funnel(signed_in_events(spark, data_dir))

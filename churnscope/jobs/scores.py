@@ -28,6 +28,18 @@ def binned_pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.select("run_id", F.col("roc_auc").alias("roc_auc_approx"), F.col("pr_auc").alias("pr_auc_approx"))
 
 
+def retention_offer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leavers that an offer to the riskiest 10%, 20% and so on of a run's users would reach."""
+    runs = read_model_runs(spark, data_dir).select("run_id", "target")
+    reach = metrics.offer_reach(read_model_scores(spark, data_dir), list(range(10, 101, 10)))
+    return reach.join(runs, "run_id").select(
+        "run_id", "target", "percent", "contacted", "reached", "precision", "recall", "lift")
+
+
+def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.area_intervals(read_model_scores(spark, data_dir))
+
+
 def cumulative_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.cumulative_importance(read_importance_scores(spark, data_dir))
 

@@ -15,6 +15,8 @@ added up first, so that only the scores of one range meet in a task.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,6 +115,12 @@ def binned_curve_areas(scored: DataFrame, group: list[str], label: str, score: s
     however rare positives are. Each cut gives two points, with exact counts of
     the rows above it and of those at or above it.
     """
+    return _areas_from_points(binned_points(scored, group, label, score, max_points, accuracy), group)
+
+
+def binned_points(scored: DataFrame, group: list[str], label: str, score: str,
+                  max_points: int = 1000, accuracy: int = 100_000) -> DataFrame:
+    """The points of ``binned_curve_areas``: ``_s`` in the order of the scores, with its positives and negatives."""
     most = max_points // 2 - 1
     grid = [i / most for i in range(1, most + 1)]
     points = _points(scored, group, label, score)
@@ -123,8 +131,7 @@ def binned_curve_areas(scored: DataFrame, group: list[str], label: str, score: s
     placed = _count_cuts(points.join(sizes, "_g").join(cuts, "_g", "left"), most)
     on_cut = F.coalesce(F.get("_cuts", F.col("_at") - 1) == F.col("_s"), F.lit(False)).cast("int")
     bins = F.when(F.col("_d") <= max_points, F.col("_s")).otherwise((2 * F.col("_at") - on_cut).cast("double"))
-    binned = placed.groupBy("_g", bins.alias("_s")).agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
-    return _areas_from_points(binned, group)
+    return placed.groupBy("_g", bins.alias("_s")).agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
 
 
 def confusion_metrics(scored: DataFrame, group: list[str], label: str = "label",
@@ -172,3 +179,111 @@ def holdout_report(scored: DataFrame, label: str = "label", raw: str = "raw_scor
         "roc_auc_score", "pr_auc_score", "roc_auc_hard", "pr_auc_hard",
         "accuracy", "weighted_precision", "weighted_recall", "weighted_f1",
     )
+
+
+def _user_number(user: str) -> Column:
+    """The first six bytes of a user id as a number that keeps their order."""
+    return F.conv(F.rpad(F.hex(F.substring(F.col(user).cast("binary"), 1, 6)), 12, "0"), 16, 10).cast("double")
+
+
+def _cut_into_ranges(rows: DataFrame, group: list[str], value: Column) -> DataFrame:
+    """Add ``_range``: the number of the range of ``value`` that a row lies in, within its group.
+
+    A value that many rows share has a range of its own, whose number is odd.
+    """
+    grid = [i / SCORE_RANGES for i in range(1, SCORE_RANGES)]
+    rows = rows.withColumn("_s", value)
+    cuts = rows.groupBy(*group).agg(F.array_distinct(F.percentile_approx("_s", grid)).alias("_cuts"))
+    placed = _count_cuts(rows.join(cuts, group), SCORE_RANGES - 1)
+    on_cut = F.coalesce(F.get("_cuts", F.col("_at") - 1) == F.col("_s"), F.lit(False)).cast("int")
+    return placed.withColumn("_range", 2 * F.col("_at") - on_cut).drop("_cuts", "_at", "_s")
+
+
+def offer_reach(scores: DataFrame, percents: list[int]) -> DataFrame:
+    """How many of a run's positives are among its highest-scoring 10%, 20% and so on.
+
+    Users are ordered by ``raw_score``, highest first, and by ``user_id``. A run's
+    order is cut into ranges of scores, and those of one score into ranges of
+    users. Their sizes are added up first, so only the users of one range are
+    ordered in a task. Returns ``run_id``, ``percent``, ``contacted``, ``reached``,
+    ``precision``, ``recall`` and ``lift``; the last two are null without a positive.
+    """
+    rows = scores.select("run_id", "user_id", F.col("raw_score").cast("double").alias("score"), _positive("label").alias("positive"))
+    by_score = _cut_into_ranges(rows, ["run_id"], F.col("score")).withColumnRenamed("_range", "_high")
+    # Only a range of equal scores can be cut further by user.
+    number = F.when(F.col("_high") % 2 == 1, _user_number("user_id")).otherwise(0.0)
+    ranged = _cut_into_ranges(by_score, ["run_id", "_high"], number).withColumnRenamed("_range", "_low")
+    run = Window.partitionBy("run_id")
+    before = run.orderBy(F.desc("_high"), "_low").rowsBetween(Window.unboundedPreceding, -1)
+    bases = ranged.groupBy("run_id", "_high", "_low").agg(F.count(F.lit(1)).alias("_n"), F.sum("positive").alias("_p")).select(
+        "run_id", "_high", "_low", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"),
+        F.sum("_n").over(run).alias("n"), F.sum("_p").over(run).alias("positives"),
+    )
+    inside = Window.partitionBy("run_id", "_high", "_low").orderBy(F.desc("score"), "user_id")
+    placed = ranged.join(bases, ["run_id", "_high", "_low"]).withColumn("place", F.col("_base") + F.row_number().over(inside))
+
+    def contacted(percent: int) -> Column:
+        return F.ceil(F.col("n") * percent / 100).cast("bigint")
+
+    reached = placed.groupBy("run_id", "n", "positives").agg(
+        *[F.sum(F.when(F.col("place") <= contacted(p), F.col("positive")).otherwise(0)).alias(f"_{p}") for p in percents])
+    steps = F.array(*[F.struct(F.lit(p).alias("percent"), contacted(p).alias("contacted"), F.col(f"_{p}").alias("reached")) for p in percents])
+    precision = F.col("reached") / F.col("contacted")
+    return reached.select("run_id", "n", "positives", F.inline(steps)).select(
+        "run_id", "percent", "contacted", "reached", precision.alias("precision"),
+        F.try_divide("reached", "positives").alias("recall"),
+        F.try_divide(precision * F.col("n"), F.col("positives")).alias("lift"),
+    )
+
+
+def _resampled(run_id: int, positives: np.ndarray, negatives: np.ndarray, resamples: int) -> dict[str, np.ndarray]:
+    """ROC and PR areas of resamples of a curve's points, given from the highest score down.
+
+    ``k`` users with one score and label count as often as a Poisson variable of mean ``k``.
+    """
+    draw = np.random.default_rng(run_id % 2**63)
+    tp = np.cumsum(draw.poisson(positives, (resamples, len(positives))), axis=1, dtype=float)
+    fp = np.cumsum(draw.poisson(negatives, (resamples, len(negatives))), axis=1, dtype=float)
+    tp0, fp0 = np.pad(tp, ((0, 0), (1, 0)))[:, :-1], np.pad(fp, ((0, 0), (1, 0)))[:, :-1]
+    all_p, all_n = tp[:, -1], fp[:, -1]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        precision = np.where(tp + fp > 0, tp / (tp + fp), 0)
+        before = np.where(tp0 + fp0 > 0, tp0 / (tp0 + fp0), precision)
+        roc = ((fp - fp0) * (tp + tp0)).sum(axis=1) / (2 * all_p * all_n)
+        pr = ((tp - tp0) * (precision + before)).sum(axis=1) / (2 * all_p)
+    return {"roc_auc": roc[(all_p > 0) & (all_n > 0)], "pr_auc": pr[all_p > 0]}
+
+
+def area_intervals(scores: DataFrame, resamples: int = 2000, max_points: int = 1000) -> DataFrame:
+    """ROC and PR areas of each run with 95% bootstrap intervals.
+
+    In a resample every user counts a number of times drawn from the Poisson
+    distribution of mean 1. The users of one score are drawn together, so a run
+    takes as many draws as its curve has points, ``max_points`` at most. The same
+    rows give the same intervals in any order. Returns ``run_id``, ``n_users``, and
+    ``roc_auc`` and ``pr_auc`` with their ``_low`` and ``_high``; null where undefined.
+    """
+    areas = curve_areas(scores, ["run_id"], "label", "raw_score")
+    points = binned_points(scores, ["run_id"], "label", "raw_score", max_points)
+
+    def intervals(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("score", ascending=False)
+        run_id = int(rows["run_id"].iloc[0])
+        found = _resampled(run_id, rows["positives"].to_numpy(), rows["negatives"].to_numpy(), resamples)
+        ends = {}
+        for name, values in found.items():
+            low, high = np.quantile(values, [0.025, 0.975]) if len(values) else (None, None)
+            ends |= {f"{name}_low": [low], f"{name}_high": [high]}
+        return pd.DataFrame({"run_id": [run_id], **ends})
+
+    found = points.select(F.col("_g.run_id").alias("run_id"), F.col("_s").alias("score"), F.col("_pos").alias("positives"),
+                          F.col("_neg").alias("negatives")).groupBy("run_id").applyInPandas(
+        intervals, "run_id bigint, roc_auc_low double, roc_auc_high double, pr_auc_low double, pr_auc_high double")
+
+    def end(area: str, side: str) -> Column:
+        # Rounding may carry a resampled area just past 1.
+        return F.when(F.col(area).isNotNull(), F.least(F.greatest(f"{area}_{side}", F.lit(0.0)), F.lit(1.0))).alias(f"{area}_{side}")
+
+    return areas.join(found, "run_id").select(
+        "run_id", F.col("n").alias("n_users"), "roc_auc", end("roc_auc", "low"), end("roc_auc", "high"),
+        "pr_auc", end("pr_auc", "low"), end("pr_auc", "high"))
