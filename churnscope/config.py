@@ -111,3 +111,6 @@ DEFAULT_SPAN = LogSpan(start_ms=1_790_812_800_000, end_ms=1_796_083_200_000)
 
 # Monday of the log's first whole week, with which later behaviour is compared.
 DRIFT_BASELINE = dt.date(2026, 10, 5)
+
+# Dates on which forecasts of churn are tested, with two weeks of the log after each.
+BACKTEST_DATES = [dt.date(2026, 10, 29), dt.date(2026, 11, 5), dt.date(2026, 11, 12)]

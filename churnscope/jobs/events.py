@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import cleaning, enrich, labels, snapshots
-from churnscope.sources.tables import read_activity_log
+from churnscope.sources.tables import read_activity_log, read_event_log
 from churnscope.storage import new_run_dir, write_table
 
 
@@ -19,6 +19,16 @@ def signed_in_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.signed_in(read_activity_log(spark, data_dir))
 
 
+def load_event_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every event of the newline-delimited JSON files under ``path``, as it stands.
+
+    One row per line with the event's 18 fields; absent keys give null. A line that
+    isn't an event ends the job, so that none is lost unseen. To set such lines
+    aside instead, deliver them through ``jobs.deliveries``.
+    """
+    return read_event_log(spark, path, strict=True).drop("received_at")
+
+
 def clean_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean log as a table under the shared work folder and return it."""
     return write_table(clean_log(spark, data_dir), new_run_dir(spark, "clean_event_log"))

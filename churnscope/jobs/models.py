@@ -8,13 +8,11 @@ Only model parameters and metrics ever reach the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.jobs.events import clean_log
 from churnscope.operators import features, importance, metrics
-from churnscope.operators.features import Quartiles, Vocabulary
 from churnscope.plans import modeling
 from churnscope.plans.study import Study
 
@@ -22,14 +20,18 @@ from churnscope.plans.study import Study
 def _fit_on_train(spark: SparkSession, data_dir: str, algorithm: str, **params):
     study = Study(spark, data_dir)
     train = study.train("churn")
-    model = modeling.make_estimator(algorithm, **params).fit(train)
-    return study, model
+    return study, modeling.fit(algorithm, train, **params)
 
 
 def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients of an unregularised logistic regression for churn, plus the intercept."""
+    """Coefficients of an unregularised logistic regression for churn, plus the intercept.
+
+    All are 0 where the training users hold one class only.
+    """
     study, model = _fit_on_train(spark, data_dir, "logistic_regression")
     slots = study.training_data().slots("churn")
+    if isinstance(model, float):
+        return spark.createDataFrame([(n, 0.0) for n in [*slots, "(intercept)"]], "feature string, coefficient double")
     rows = [(n, float(c)) for n, c in zip(slots, model.coefficients.toArray())]
     rows.append(("(intercept)", float(model.intercept)))
     return spark.createDataFrame(rows, "feature string, coefficient double")
@@ -174,14 +176,5 @@ def score_users_with_model(spark: SparkSession, data_dir: str, model_path: str |
     model: unseen devices or states give all-zero indicators and no new
     column. Without ``model_path``, the study's tuned churn model is used.
     """
-    study = Study(spark, data_dir)
-    path = model_path or study.model_path("churn")
-    meta = study.store.read_json(f"{path}/meta.json")
-    model = GBTClassificationModel.load(f"{path}/model")
-    vocab = Vocabulary.from_rows(meta["vocabulary"])
-    quartiles = Quartiles.from_rows(meta["quartiles"])
-    profile = features.user_profile(clean_log(spark, data_dir))
-    wide = features.training_wide(profile, vocab, quartiles, "churn")
-    rows = modeling.assemble(wide, meta["slots"])
-    scored = modeling.score(model, rows, "gbt")
-    return scored.select("user_id", "raw_score", "probability", "prediction")
+    saved = Study(spark, data_dir).saved_model("churn", model_path)
+    return saved.score(features.user_profile(clean_log(spark, data_dir)))

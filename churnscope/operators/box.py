@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.storage import new_run_dir, write_table
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -110,12 +112,14 @@ def box_summary(values: DataFrame, value: str, groups: list[str] | None = None,
     v = values.where(F.col(value).isNotNull()).select(
         *(groups or [F.lit(0).alias("_all")]), F.col(value).cast("double").alias("_v")
     )
-    reduced = v.groupBy(*key, "_v").agg(F.count(F.lit(1)).alias("_w")).persist()
-    basics = reduced.groupBy(*key).agg(
+    # Both tables are read several times; written ones need no clearing from memory.
+    folder = new_run_dir(values.sparkSession, "box_summary")
+    reduced = write_table(v.groupBy(*key, "_v").agg(F.count(F.lit(1)).alias("_w")), f"{folder}/values")
+    basics = write_table(reduced.groupBy(*key).agg(
         F.sum("_w").alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max"),
         (F.sum(F.col("_v") * F.col("_w")) / F.sum("_w")).alias("mean"),
         F.count(F.lit(1)).alias("_distinct"),
-    ).persist()
+    ), f"{folder}/basics")
     widest = basics.agg(F.max("_distinct")).collect()[0][0] or 0
     if widest <= max_distinct_in_task:
         quart = reduced.groupBy(*key).agg(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.plans.store import hadoop_fs
+from churnscope.storage import write_table
 
 LABEL_COLUMNS = ["user_id", "churn", "downgrade", "last_change", "end_level", "end_level_downgrade_only"]
 
@@ -59,9 +60,9 @@ class LabelTable:
         name = f"s-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         self.current().write.parquet(f"{self.path}/{name}")
 
-    def _append(self, rows: DataFrame) -> None:
+    def _append(self, rows: DataFrame) -> DataFrame:
         name = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        rows.select(*LABEL_COLUMNS).write.parquet(f"{self.path}/{name}")
+        return write_table(rows.select(*LABEL_COLUMNS), f"{self.path}/{name}")
 
     def update(self, labels: DataFrame) -> None:
         """Append the rows of ``labels`` that differ from the current table."""
@@ -74,8 +75,7 @@ class LabelTable:
 
     def upsert(self, fresh: DataFrame) -> DataFrame:
         """Upsert recomputed rows; returns the whole current table with ``changed``."""
-        changed = self._changed(fresh).persist()
-        self._append(changed)
+        changed = self._append(self._changed(fresh))
         out = self.current().join(changed.select("user_id", F.lit(True).alias("changed")), "user_id", "left")
         result = out.select(*LABEL_COLUMNS, F.coalesce("changed", F.lit(False)).alias("changed"))
         return result

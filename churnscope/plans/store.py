@@ -2,7 +2,7 @@
 
 Each step of a study is written under ``<work>/churnscope/study/<key>/``,
 where ``key`` fingerprints the input table files (path, size and
-modification time). A step is written into a fresh ``attempt-*`` folder
+modification time) and the settings that the steps depend on. A step is written into a fresh ``attempt-*`` folder
 and counts as finished once that folder holds a ``_DONE`` marker, so a run
 that stops half way leaves at most an unfinished attempt behind, which the
 next run ignores. Finished steps are read back instead of recomputed, and
@@ -51,8 +51,12 @@ class StepStore:
         self.root = root.rstrip("/")
 
     @classmethod
-    def for_inputs(cls, spark: SparkSession, input_paths: list[str], name: str = "study") -> "StepStore":
-        return cls(spark, f"{work_dir(spark)}/churnscope/{name}/{fingerprint(spark, input_paths)}")
+    def for_inputs(cls, spark: SparkSession, input_paths: list[str], name: str = "study", settings=None) -> "StepStore":
+        """The steps that were computed from these files as they are now, and with these ``settings``."""
+        key = fingerprint(spark, input_paths)
+        if settings is not None:
+            key += "-" + hashlib.sha1(json.dumps(settings).encode()).hexdigest()[:8]
+        return cls(spark, f"{work_dir(spark)}/churnscope/{name}/{key}")
 
     def finished(self, step: str) -> str | None:
         """Folder of a finished attempt of ``step``, if any."""

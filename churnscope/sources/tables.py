@@ -42,15 +42,16 @@ def read_importance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "importance_scores")
 
 
-def read_event_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def read_event_log(spark: SparkSession, path: str, schema=None, strict: bool = False) -> DataFrame:
     """Read a newline-delimited JSON event log into the activity log's columns.
 
     Field names in the files are camelCase (``userId``, ``sessionId``...) and
     are renamed to snake_case. The declared event schema is used unless
     another ``schema`` is given, so nothing is inferred by scanning the
     files. ``received_at`` is not part of a JSON event and comes back null.
+    A line that can't be read gives a row of nulls, or an error if ``strict``.
     """
     from churnscope.sources.deliveries import JSON_EVENT_SCHEMA, rename_json_fields
 
-    raw = spark.read.schema(schema or JSON_EVENT_SCHEMA).json(path)
+    raw = spark.read.schema(schema or JSON_EVENT_SCHEMA).json(path, mode="FAILFAST" if strict else "PERMISSIVE")
     return rename_json_fields(raw)
