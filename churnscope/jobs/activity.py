@@ -33,6 +33,11 @@ def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return songs.approx_top_songs(clean_log(spark, data_dir), k=100)
 
 
+def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes, dislikes and playlist adds credited to the song that was playing."""
+    return songs.song_feedback(clean_log(spark, data_dir))
+
+
 def session_listening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.session_listening_hours(clean_log(spark, data_dir))
 

@@ -58,16 +58,20 @@ def weekly_profiles(clean: DataFrame) -> DataFrame:
     )
 
 
-def latest_before(events: DataFrame, value: Column, name: str, cell_ms: int = MS_PER_HOUR) -> DataFrame:
-    """Add ``name``: the largest ``value`` among the user's events with a smaller ``ts``; null if there is none."""
+def latest_before(events: DataFrame, value: Column, name: str, cell_ms: int = MS_PER_HOUR,
+                  key: tuple[str, ...] = ("user_id",), same_time: bool = False) -> DataFrame:
+    """Add ``name``: the largest ``value`` among the events of the same ``key`` with a smaller ``ts``.
+
+    With ``same_time``, events at the same ``ts`` count as well. Null if there is none.
+    """
     cells = events.withColumns({name: value, "_cell": F.floor(F.col("ts") / cell_ms)})
-    earlier = Window.partitionBy("user_id").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*key).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     bases = (
-        cells.groupBy("user_id", "_cell").agg(F.max(name).alias("_largest"))
-        .select("user_id", "_cell", F.max("_largest").over(earlier).alias("_base"))
+        cells.groupBy(*key, "_cell").agg(F.max(name).alias("_largest"))
+        .select(*key, "_cell", F.max("_largest").over(earlier).alias("_base"))
     )
-    inside = Window.partitionBy("user_id", "_cell").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
-    found = cells.join(bases, ["user_id", "_cell"]).withColumn(name, F.greatest(F.max(name).over(inside), "_base"))
+    inside = Window.partitionBy(*key, "_cell").orderBy("ts").rangeBetween(Window.unboundedPreceding, 0 if same_time else -1)
+    found = cells.join(bases, [*key, "_cell"]).withColumn(name, F.greatest(F.max(name).over(inside), "_base"))
     return found.drop("_cell", "_base")
 
 

@@ -168,3 +168,32 @@ def arrival_volumes(log: DataFrame) -> DataFrame:
         .withColumn("ratio", F.when(F.col("typical_rows") > 0, F.col("arrived") / F.col("typical_rows")))
         .drop("earlier")
     )
+
+
+def pre_churn_activity(clean: DataFrame, days: int = 28) -> DataFrame:
+    """Activity on each of the last ``days`` days before users cancel, beside users who stay.
+
+    A leaver's days count back from their first cancellation, those of others from
+    the end of the log. ``users`` had been seen by then. ``plays``, ``thumbs_down``,
+    ``adverts`` and ``help`` are events of that day per such user, active or not.
+    """
+    pages = {"plays": PAGE_PLAY, "thumbs_down": "Thumbs Down", "adverts": "Roll Advert", "help": "Help"}
+    cancelled = F.min(F.when(F.col("page") == PAGE_CANCEL, F.col("ts")))
+    log_end = clean.agg(F.max("ts")).first()[0]
+    ends = clean.groupBy("user_id").agg(F.min("ts").alias("first_ts"), cancelled.alias("cancelled")).select(
+        "user_id", "first_ts", F.col("cancelled").isNotNull().cast("int").alias("churn"),
+        F.coalesce("cancelled", F.lit(log_end).cast("bigint")).alias("end_ts"))
+    known = F.least(F.floor((F.col("end_ts") - F.col("first_ts")) / MS_PER_DAY), F.lit(days - 1)).cast("int")
+    users = ends.select("churn", F.explode(F.sequence(F.lit(0), known)).alias("days_before")).groupBy("churn", "days_before").agg(
+        F.count(F.lit(1)).alias("users"))
+    # Events are counted per user and day first, so that the join moves one small row for each.
+    before = F.floor((F.col("end_ts") - F.col("ts")) / MS_PER_DAY).cast("int")
+    counts = clean.groupBy("user_id", "ts").agg(*[F.count_if(F.col("page") == page).alias(name) for name, page in pages.items()])
+    daily = (
+        counts.join(ends, "user_id").filter("ts <= end_ts").withColumn("days_before", before).filter(F.col("days_before") < days)
+        .groupBy("churn", "days_before", "user_id").agg(*[F.sum(name).alias(name) for name in pages])
+        .groupBy("churn", "days_before").agg(F.count(F.lit(1)).alias("active_users"), *[F.sum(name).alias(name) for name in pages])
+    )
+    return users.join(daily, ["churn", "days_before"], "left").select(
+        "churn", "days_before", "users", F.coalesce("active_users", F.lit(0)).alias("active_users"),
+        *[(F.coalesce(name, F.lit(0)) / F.col("users")).alias(name) for name in pages])

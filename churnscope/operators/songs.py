@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from churnscope.config import PAGE_PLAY
 from churnscope.operators.box import box_summary
+from churnscope.operators.history import latest_before
 
 
 def plays(clean: DataFrame) -> DataFrame:
@@ -90,34 +91,33 @@ def approx_song_length_quantiles(clean: DataFrame, probabilities=(0.01, 0.05, 0.
     ).select(F.col("z.p").alias("p"), F.col("z.value").alias("value"), F.col("n").cast("bigint").alias("n"))
 
 
-def approx_top_songs(clean: DataFrame, k: int = 100, counters: int = 2000) -> DataFrame:
-    """Most played titles from bounded per-task summaries (Misra-Gries style).
+def approx_top_songs(clean: DataFrame, k: int = 100, counters: int = 10_000) -> DataFrame:
+    """Most played titles from frequent-item sketches, merged over the tasks.
 
-    Each task counts its titles and keeps only the ``counters`` largest,
-    lowered by the next largest count: an undercount of at most n_task /
-    (counters + 1) per title. Summing the task summaries bounds the total
-    undercount by N / (counters + 1), about 0.0005 N by default, so every
-    title whose true plays clear the k-th largest count by more than that
-    is returned. Memory per task is bounded by its own distinct titles.
+    A sketch counts at most ``counters`` titles, whatever the number of plays N. A
+    count is off by no more than 3.5 N / ``counters``, about 0.00035 N by default,
+    and every title that clears the k-th largest count by more is returned.
     """
-    import pandas as pd
-
-    def summarise(batches):
-        counts: dict[str, int] = {}
-        for b in batches:
-            for song, n in b["song"].value_counts().items():
-                counts[song] = counts.get(song, 0) + int(n)
-        if not counts:
-            return
-        s = pd.Series(counts).sort_values(ascending=False, kind="stable")
-        cut = int(s.iloc[counters]) if len(s) > counters else 0
-        kept = s.iloc[:counters] - cut
-        kept = kept[kept > 0]
-        yield pd.DataFrame({"song": kept.index.astype(object), "n": kept.values.astype("int64")})
-
-    titled = plays(clean).where(F.col("song").isNotNull()).select("song")
-    summaries = titled.mapInPandas(summarise, "song string, n bigint")
-    merged = summaries.groupBy("song").agg(F.sum("n").alias("plays_approx"))
-    return merged.orderBy(F.desc("plays_approx"), F.asc("song")).limit(k).select(
-        "song", F.col("plays_approx").cast("bigint").alias("plays_approx")
-    )
+    titled = plays(clean).where(F.col("song").isNotNull())
+    top = titled.agg(F.expr(f"approx_top_k(song, {int(k)}, {int(counters)})").alias("top"))
+    return top.select(F.inline("top")).toDF("song", "plays_approx")
+
+
+def song_feedback(clean: DataFrame) -> DataFrame:
+    """Plays of each song with the likes, dislikes and playlist adds it got.
+
+    Such events name no song. They belong to the latest play of their session up
+    to their time; of plays at one time, to the one placed last in the session.
+    Returns ``song``, ``plays``, ``thumbs_up``, ``thumbs_down``, ``playlist_adds`` and
+    ``dislike_share``, which is null without a like or dislike.
+    """
+    kinds = {"Thumbs Up": "thumbs_up", "Thumbs Down": "thumbs_down", "Add to Playlist": "playlist_adds"}
+    played = (F.col("page") == PAGE_PLAY) & F.col("song").isNotNull()
+    events = clean.filter(played | F.col("page").isin(*kinds)).select(
+        "user_id", "session_id", "ts", "item_in_session", "page", F.when(played, F.col("song")).alias("song"))
+    play = F.when(F.col("song").isNotNull(), F.struct("ts", "item_in_session", "song"))
+    placed = latest_before(events, play, "_play", key=("user_id", "session_id"), same_time=True)
+    counted = placed.groupBy(F.coalesce("song", "_play.song").alias("song")).agg(
+        F.count("song").alias("plays"), *[F.count_if(F.col("page") == page).alias(name) for page, name in kinds.items()])
+    return counted.filter("song is not null").select(
+        "*", F.try_divide("thumbs_down", F.col("thumbs_up") + F.col("thumbs_down")).alias("dislike_share"))
