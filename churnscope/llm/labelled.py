@@ -15,8 +15,8 @@ def hash_fold(folds: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[list[str], list[int]]:
-    """Texts and 0/1 labels of at most ``per_class`` labelled ids for each class.
+def labelled_rows(documents: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """``text`` and 0/1 ``label`` of at most ``per_class`` labelled ids for each class, in a fixed order.
 
     ``labels`` has ``doc_id`` and the ``label`` column. Ids without a label
     are left out, and of several labels of an id the larger one counts. The
@@ -33,11 +33,15 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
         [known.filter(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)],
     )
     # Two limits bound the sample's ids, so they can go to every task.
-    rows = (
+    return (
         documents.select("doc_id", filled("text").alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id", "text")
         .select("text", "label")
-        .toArrow()
     )
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[list[str], list[int]]:
+    """The texts and labels of :func:`labelled_rows`."""
+    rows = labelled_rows(documents, labels, label, per_class).toArrow()
     return rows.column("text").to_pylist(), rows.column("label").to_pylist()

@@ -36,8 +36,10 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A tokenizer with a byte-level split pattern never joins a character with white space after it.
 CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SPACE_BEFORE_SPACE = re.compile(f"[{SPACE}] ")
-# Chunks whose ids a Python process remembers.
+# Chunks whose ids a Python process remembers. Longer ones, as in text without
+# spaces, seldom occur again, so the memory is bounded to about 300 MB.
 REMEMBERED = 1_000_000
+LONGEST_REMEMBERED = 32
 
 
 def default_tokenizer() -> str:
@@ -64,7 +66,9 @@ class ChunkIds(dict):
         else:
             pieces = [piece for piece, _ in self.split(self.prefix + chunk)]
         ids = [t.id for piece in pieces for t in self.model.tokenize(piece)]
-        self[chunk] = packed = pack(f"<{len(ids)}I", *ids)
+        packed = pack(f"<{len(ids)}I", *ids)
+        if len(chunk) <= LONGEST_REMEMBERED:
+            self[chunk] = packed
         return packed
 
 

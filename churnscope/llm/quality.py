@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from churnscope.llm.labelled import labelled_sample
+from churnscope.llm.labelled import labelled_rows
 from churnscope.llm.text import filled
 
 # Labelled documents of each class that the trees learn from.
@@ -127,9 +127,17 @@ def fit(rows: np.ndarray, labels: np.ndarray, trees: int = TREES, depth: int = D
     return Trees(base, np.array(all_features), np.array(all_above), np.array(all_leaves))
 
 
-def table(texts: list[str]) -> np.ndarray:
-    """The statistics of several texts, a row each."""
-    return np.array([statistics(t) for t in texts], np.float64).reshape(len(texts), -1)
+def labelled_statistics(documents: DataFrame, labels: DataFrame, per_class: int) -> tuple[np.ndarray, np.ndarray]:
+    """Statistics and labels of the training documents. The texts themselves stay in the tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.array([statistics(t.as_py()) for t in batch.column(0)], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([rows, batch.column(1)], ["statistics", "label"])
+
+    rows = labelled_rows(documents, labels, "quality", per_class).mapInArrow(run, "statistics array<double>, label int").toArrow()
+    found = np.array(rows.column("statistics").to_pylist(), np.float64).reshape(len(rows), len(statistics("")))
+    return found, np.array(rows.column("label").to_pylist(), np.float64)
 
 
 def score_documents(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> DataFrame:
@@ -143,8 +151,7 @@ def score_documents(documents: DataFrame, labels: DataFrame, per_class: int = PE
     scored like any other. Repeated rows are scored each, and an empty table
     gives an empty result.
     """
-    texts, truth = labelled_sample(documents, labels, "quality", per_class)
-    trees = fit(table(texts) if texts else np.zeros((0, len(statistics("")))), np.array(truth, np.float64))
+    trees = fit(*labelled_statistics(documents, labels, per_class))
     others = [c for c in documents.columns if c not in ("text", "score", "predicted")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,17 +1,22 @@
 """Near duplicates by SimHash: fingerprints that differ in few bits are linked.
 
-Fingerprints within ``radius`` bits agree in full on at least one of
-``radius + 1`` bands of their bits. So each fingerprint goes to one shard per
-band, and a shard holds those that share that band. A shard's fingerprints
-form a BK-tree, whose children are keyed by their Hamming distance to the
-parent. A search follows only the edges within the radius of the distance to
-the node. A task builds and searches the trees of many shards at once.
+Of any cut of their bits into blocks, fingerprints within ``radius`` bits differ
+in ``radius`` blocks at most. So each fingerprint goes to one shard for every
+choice of the other blocks, and a shard holds those that agree on all blocks
+chosen. A shard's fingerprints form a BK-tree, whose children are keyed by their
+Hamming distance to the parent. A search follows only the edges within the radius
+of the distance to the node. A task builds and searches the trees of many shards
+at once.
+
+Where many fingerprints lie close together, a shard may hold more than
+``TREE_SIZE``. Its fingerprints are cut into more blocks, which leave so few bits
+free that no shard can be large.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +31,10 @@ from churnscope.llm.text import filled, pick_rows, row_key
 SHINGLE_WORDS = 3
 RADIUS = 2
 HASH_SEED = 42
-# Shards above this size are linked through shared one-bit neighbours instead.
+# Shards above this size are dealt anew by more blocks.
 TREE_SIZE = 4096
+# Bits that then differ within a shard, so that it holds 2048 fingerprints at most.
+FREE_BITS = 11
 # Fingerprints that a task searches at a time.
 SEARCH_ROWS = 200_000
 
@@ -176,56 +183,45 @@ def _search_shards(radius: int, tree_size: int):
     return run
 
 
-def fingerprint_links(distinct: DataFrame, radius: int = RADIUS, tree_size: int = TREE_SIZE) -> DataFrame:
-    """Links ``a``, ``b`` that connect the distinct fingerprints ``bits`` as all pairs within ``radius`` would.
+def block_masks(blocks: int, radius: int) -> list[int]:
+    """For every choice of all but ``radius`` blocks of the 64 bits, a mask of the chosen ones as a signed long."""
+    edges = [64 * i // blocks for i in range(blocks + 1)]
+    bits = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    masks = [sum(chosen) for chosen in combinations(bits, blocks - radius)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
 
-    A shard gives fewer links than it has rows. One with over ``tree_size``
-    fingerprints is left to :func:`neighbour_links`, which serves radius 1
-    and 2; for a larger radius every shard has a tree.
-    """
-    if radius > 2:
-        tree_size = np.iinfo(np.int64).max
-    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
-    # The band's number fills the bits above the widest band.
-    shards = [
-        F.shiftrightunsigned(F.shiftleft("bits", 64 - high), 64 - high + low) + F.lit(i << 58 if radius else 0)
-        for i, (low, high) in enumerate(zip(edges, edges[1:]))
-    ]
+
+def _tree_links(distinct: DataFrame, radius: int, blocks: int, tree_size: int) -> DataFrame:
+    """Links found by the trees of all shards, and as ``large`` rows the fingerprints of those above ``tree_size``."""
+    masks = F.explode(F.array(*[F.lit(m).cast("long") for m in block_masks(blocks, radius)])).alias("mask")
+    # Two choices of blocks that share a hash only share a shard.
     dealt = (
-        distinct.select(F.explode(F.array(*shards)).alias("shard"), "bits")
+        distinct.select("bits", masks)
+        .select(F.xxhash64("mask", F.col("bits").bitwiseAND(F.col("mask"))).alias("shard"), "bits")
         .repartition("shard")
         .sortWithinPartitions("shard", "bits")
     )
-    found = storage.write_table(
+    return storage.write_table(
         dealt.mapInArrow(_search_shards(radius, tree_size), "a bigint, b bigint, large boolean"),
         storage.new_run_dir(distinct.sparkSession, "simhash_links"),
     )
-    crowded = found.filter("large").select(F.col("a").alias("bits")).distinct()
-    return found.filter("not large").select("a", "b").unionByName(neighbour_links(crowded, radius))
 
 
-def neighbour_links(distinct: DataFrame, radius: int) -> DataFrame:
-    """The same links without trees, for any number of fingerprints close to each other.
+def fingerprint_links(distinct: DataFrame, radius: int = RADIUS, tree_size: int = TREE_SIZE) -> DataFrame:
+    """Links ``a``, ``b`` that connect the distinct fingerprints ``bits`` as all pairs within ``radius`` would.
 
-    Two fingerprints that differ in one or two bits have a neighbour in common
-    at one bit's distance or are one another's. So each is listed under itself
-    and its 64 neighbours, where at most 65 meet, all within two bits. For
-    radius 1 each is listed under itself, and the neighbours only look it up.
+    A shard gives fewer links than it has rows. ``radius`` is 3 at most: beyond,
+    a fingerprint would have to go to thousands of shards.
     """
-    flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << i if i < 63 else -(1 << 63)).cast("long") for i in range(64)])
-    listed = distinct.select("bits", F.explode(flips).alias("flip")).select(
-        "bits", F.col("bits").bitwiseXOR(F.col("flip")).alias("at"), (F.col("flip") == 0).alias("own")
-    )
-    if radius == 1:
-        return (
-            listed.filter("not own")
-            .join(distinct.withColumnRenamed("bits", "at"), "at", "left_semi")
-            .select(F.col("at").alias("a"), F.col("bits").alias("b"))
-        )
-    if radius == 0:
-        return distinct.select(F.col("bits").alias("a"), F.col("bits").alias("b")).limit(0)
-    together = listed.groupBy("at").agg(F.collect_list("bits").alias("all")).filter("size(all) > 1")
-    return together.select(F.array_min("all").alias("a"), F.explode("all").alias("b")).filter("a <> b").distinct()
+    if not 0 <= radius <= 3:
+        raise ValueError(f"radius must be from 0 to 3, not {radius}")
+    found = _tree_links(distinct, radius, 2 * radius + 1, tree_size)
+    links = found.filter("not large").select("a", "b")
+    crowded = found.filter("large").select(F.col("a").alias("bits")).distinct()
+    if radius and not crowded.isEmpty():
+        blocks = -(-64 * radius // FREE_BITS)
+        links = links.unionByName(_tree_links(crowded, radius, blocks, np.iinfo(np.int64).max).select("a", "b"))
+    return links
 
 
 def _grouped(documents: DataFrame, shingle_words: int, radius: int, tree_size: int) -> DataFrame:

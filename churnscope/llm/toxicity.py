@@ -43,7 +43,7 @@ GUESS_PRIOR = 10
 THRESHOLD = 0.5
 # Distinct words whose inputs a task remembers, and words scored at a time.
 REMEMBERED = 300_000
-BLOCK_WORDS = 400_000
+BLOCK_WORDS = 16_000 * STEP
 # Windows scored at a time.
 ROWS = 2048
 

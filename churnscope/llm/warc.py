@@ -105,7 +105,7 @@ def compare_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
     Rows without a file or an offset name no record and are left out.
     """
     trees = [hash_tree(r.filter("file is not null and offset is not null")) for r in (first, second)]
-    differing = None
+    differing, folder = None, storage.new_run_dir(first.sparkSession, "replica_differences")
     for names, left, right in zip([[], *LEVELS], *trees):
         if not names:
             if left.first() == right.first():
@@ -113,7 +113,8 @@ def compare_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
             continue
         if differing is not None:
             left, right = (x.join(differing, names[:-1], "left_semi") for x in (left, right))
-        found = _differences(left, right, names)
+        # Stored, so that each level reads the last one's few rows and not all levels above.
+        found = storage.write_table(_differences(left, right, names), f"{folder}/{names[-1]}")
         differing = found.select(*names)
     return found.select("file", "offset", "state", "first_hash", "second_hash")
 

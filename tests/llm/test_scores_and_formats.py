@@ -287,3 +287,21 @@ def test_archive_audit_finds_exactly_the_damage(spark):
     found = warc.compare_replicas(records, other).collect()
     assert {(r.file, r.offset, r.state) for r in found} == expected and len(found) == len(expected)
     assert warc.compare_replicas(records.limit(0), records.limit(0)).count() == 0
+
+
+def test_very_long_text_scores_as_its_best_window(monkeypatch):
+    rows = made_up_texts(120, 4)
+    network = toxicity.train([r[0] for r in rows], [r[2] for r in rows], epochs=2)
+    rng = random.Random(8)
+    clean = rng.choices([w for text, _, toxic in rows if not toxic for w in text.split()], k=toxicity.BLOCK_WORDS + 70_000)
+    clean[toxicity.BLOCK_WORDS + 60_001] = "halfwit"
+    # Every window of the text, cut out by hand.
+    scorer, windows = toxicity.Scorer(network), []
+    near = toxicity.BLOCK_WORDS + 60_001 - toxicity.WINDOW
+    for start in range(0, len(clean), toxicity.STEP):
+        if near <= start <= near + toxicity.WINDOW or start < 2_400:
+            windows.append(" ".join(clean[start : start + toxicity.WINDOW]))
+    whole = scorer.score([" ".join(clean)])[0]
+    assert whole >= max(scorer.score(windows)) - 1e-6
+    monkeypatch.setattr(toxicity, "BLOCK_WORDS", 10**9)
+    assert scorer.score([" ".join(clean)])[0] == pytest.approx(whole, abs=1e-6)
