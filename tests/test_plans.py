@@ -43,7 +43,7 @@ def test_copies_collapse_in_one_exchange(spark):
 
 def test_each_delivered_line_is_parsed_once(spark):
     plan = _plan(deliveries.quarantine_report(spark, data_dir("sf0.01")))
-    assert plan.lower().count("parsejson") == 1
+    assert plan.lower().count("from_json") == 1
 
 
 def test_labels_hash_events_before_any_sort(spark):
