@@ -3,6 +3,9 @@
 Texts are grouped by the MD5 hash of their normalised bytes. Groups with
 several rows are then compared byte by byte, so two different texts that share
 a hash still end in different groups.
+
+Only texts whose hash repeats are moved for that, once per task that holds them,
+and groups with a large share of all rows are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -15,12 +18,43 @@ from pyspark.sql import functions as F
 from churnscope import storage
 from churnscope.llm.text import fold_case, pick_rows, row_key
 
+# Bits of the filter for repeated hashes. As a broadcast table it takes at most 8 MB.
+FILTER_BITS = 2**26
+# A group with more than this part of all rows is joined by broadcast; there are always fewer such groups.
+COMMON_GROUPS = 1000
+
 
 def content_hash(body: Column) -> Column:
     """128-bit hash of a text's UTF-8 bytes."""
     return F.md5(body.cast("binary"))
 
 
+def maybe_among(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` is among ``hashes``, and a few others, found without an exchange of the rows.
+
+    The others are rows whose hash falls on the same bit as one of ``hashes``.
+    """
+    place = F.pmod(F.xxhash64("hash"), F.lit(FILTER_BITS))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmap = hashes.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (
+        rows.withColumn("bucket", bucket)
+        .join(F.broadcast(bitmap), "bucket")
+        .filter(F.getbit(byte, (bit % 8).cast("int")) == 1)
+        .drop("bucket", "bits")
+    )
+
+
+def with_groups(rows: DataFrame, groups: DataFrame, key: list[str]) -> DataFrame:
+    """Join each row with its group; the rows of very large groups stay where they are."""
+    total = groups.agg(F.sum("group_size")).first()[0] or 0
+    is_common = F.col("group_size") * COMMON_GROUPS > total
+    common = F.broadcast(groups.filter(is_common))
+    others = rows.join(common.select(*key), key, "left_anti").join(groups.filter(~is_common), key)
+    return rows.join(common, key).unionByName(others)
+
+
 def duplicate_groups(
     documents: DataFrame,
     keep: str = "smallest",
@@ -50,20 +84,17 @@ def duplicate_groups(
     )
     hashed = storage.write_table(bodies.drop("body"), f"{folder}/short")
     key = ["hash"]
-    repeated = hashed.groupBy("hash").count().filter("count > 1").select("hash")
-    compared = (
-        bodies.join(repeated, "hash", "left_semi")
-        .groupBy("hash")
-        .agg(F.min("body").alias("first"), F.max("body").alias("last"))
-    )
-    if not compared.filter(F.col("first") != F.col("last")).isEmpty():
+    repeated = hashed.groupBy("hash").count().filter("count > 1")
+    texts = maybe_among(bodies.select("hash", "body"), repeated).distinct()
+    if not texts.groupBy("hash").count().filter("count > 1").isEmpty():
         # Some texts share a hash: group by the bytes as well.
         hashed = storage.write_table(bodies, f"{folder}/full")
         key = ["hash", "body"]
     groups = hashed.groupBy(*key).agg(
         F.count(F.lit(1)).alias("group_size"), best(F.struct("doc_id", "row")).alias("best")
     )
-    return hashed.join(groups, key).select(
+    groups = storage.write_table(groups, f"{folder}/groups")
+    return with_groups(hashed, groups, key).select(
         "doc_id",
         "row_key",
         F.col("best.doc_id").alias("keep_id"),

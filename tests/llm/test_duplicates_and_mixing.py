@@ -52,8 +52,9 @@ def folded(text: str | None) -> str:
 
 
 @pytest.mark.parametrize("weak_hash", [False, True])
-@pytest.mark.parametrize("keep", ["smallest", "largest"])
-def test_exact_duplicates_match_grouping_by_text(documents, keep, weak_hash):
+@pytest.mark.parametrize("keep, common_groups", [("smallest", 1000), ("largest", 1000), ("largest", 20), ("smallest", 1)])
+def test_exact_duplicates_match_grouping_by_text(documents, keep, common_groups, weak_hash, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "COMMON_GROUPS", common_groups)
     hash_of = (lambda body: F.length(body).cast("string")) if weak_hash else exact_dedup.content_hash
     found = exact_dedup.duplicate_groups(documents, keep, hash_of).collect()
     groups = defaultdict(list)
@@ -69,6 +70,13 @@ def test_exact_duplicates_match_grouping_by_text(documents, keep, weak_hash):
     assert all(r.doc_id == r.keep_id for r in found if r.kept)
 
 
+def test_filter_keeps_all_repeated_hashes_and_few_others(spark):
+    rows = spark.range(20_000).select(F.md5(F.col("id").cast("string").cast("binary")).alias("hash"), "id")
+    left = {r.id for r in exact_dedup.maybe_among(rows, rows.filter("id % 50 = 0").select("hash")).collect()}
+    assert left >= set(range(0, 20_000, 50)) and len(left) <= 410
+    assert exact_dedup.maybe_among(rows, rows.limit(0)).count() == 0
+
+
 def test_dropping_duplicates_keeps_one_whole_row_per_text(documents, empty):
     left = exact_dedup.drop_duplicate_texts(documents)
     assert left.columns == documents.columns
