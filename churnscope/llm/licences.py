@@ -4,13 +4,15 @@ A logistic regression over word pairs and triples names the licence family of a
 paragraph or calls it unknown. It is trained on varied copies of short notices
 and on ordinary paragraphs of the corpus. Its confidence is calibrated on held-out
 copies. A prediction counts only if the paragraph also holds most of one of the
-family's notices. Runs of lines that together hold most of a notice are judged
-like paragraphs.
+family's notices. What stands before and after that notice is then judged in the
+same way, so a paragraph can hold several. Runs of lines that together hold most
+of a notice are judged like paragraphs.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,48 +27,79 @@ NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "Licensed under either of Apache License, Version 2.0",
+        "SPDX-License-Identifier: Apache-2.0",
     ],
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
+        "or MIT license",
+        "SPDX-License-Identifier: MIT",
+    ],
+    "ISC": [
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "SPDX-License-Identifier: ISC",
     ],
     "BSD": [
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "SPDX-License-Identifier: BSD",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "This library is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: GPL",
     ],
     "LGPL": [
         "This library is licensed under the GNU Lesser General Public License, version 3.",
         "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: LGPL",
     ],
     "AGPL": [
         "This program is licensed under the GNU Affero General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
         "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: AGPL",
     ],
     "MPL-2.0": [
         "Licensed under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
+    ],
+    "EPL": [
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+        "SPDX-License-Identifier: EPL",
     ],
     "CC-BY": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-4.0",
+        "SPDX-License-Identifier: CC-BY-3.0",
     ],
     "CC-BY-SA": [
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-SA",
     ],
     "CC-BY-NC": [
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-NC",
+    ],
+    "CC0": [
+        "This work is dedicated to the public domain under CC0 1.0.",
+        "SPDX-License-Identifier: CC0-1.0",
+    ],
+    "Unlicense": [
+        "Released under the Unlicense.",
+        "This is free and unencumbered software released into the public domain.",
+        "SPDX-License-Identifier: Unlicense",
     ],
-    "CC0": ["This work is dedicated to the public domain under CC0 1.0."],
 }
 UNKNOWN = "unknown"
 FAMILIES = [*NOTICES, UNKNOWN]
@@ -74,11 +107,22 @@ FAMILIES = [*NOTICES, UNKNOWN]
 COPIES = 60
 # Documents whose paragraphs serve as examples of ordinary text.
 BACKGROUND_DOCUMENTS = 2000
+# Those of their paragraphs that share word pairs with a notice and are trained on.
 BACKGROUND_PARAGRAPHS = 5000
 MIN_CONFIDENCE = 0.5
 MIN_SIMILARITY = 0.75
 
 WORDS = re.compile(r"[a-z0-9]+")
+SPDX_TAG = "spdx-license-identifier:"
+
+
+def words_of(line: str) -> list[str]:
+    """Lower-cased words of a line; each licence of an SPDX expression gets a tag of its own."""
+    line = line.lower()
+    if SPDX_TAG in line:
+        before, expression = line.split(SPDX_TAG, 1)
+        line = before + SPDX_TAG + re.sub(r"\b(or|and)\b", f" {SPDX_TAG} ", expression)
+    return WORDS.findall(line)
 
 
 def grams(text: str) -> set[tuple[str, ...]]:
@@ -101,6 +145,27 @@ def grams_of_words(words: list[str]) -> set[tuple[str, ...]]:
     return COLUMNS.keys() & zip(words, words[1:]) | COLUMNS.keys() & zip(words, words[1:], words[2:])
 
 
+def words_around(words: list[str], family: str) -> list[list[str]]:
+    """The words before and those after the family's notice that ``words`` hold.
+
+    The notice is the one with most n-grams there; it takes the shortest run of words with all of them.
+    """
+    found = grams_of_words(words)
+    near = [n for n in NOTICE_GRAMS[family] if len(found & n) >= MIN_SIMILARITY * len(n)]
+    notice = max(near, key=lambda n: len(found & n))
+    places = [(i, g) for i in range(len(words)) for g in (tuple(words[i : i + 2]), tuple(words[i : i + 3])) if g in notice]
+    held, first, runs = Counter(), 0, []
+    for at, gram in places:
+        held[gram] += 1
+        while held[places[first][1]] > 1:
+            held[places[first][1]] -= 1
+            first += 1
+        if len(held) == len(found & notice):
+            runs.append((at + len(gram) - places[first][0], places[first][0], at + len(gram)))
+    _, start, end = min(runs)
+    return [words[:start], words[end:]]
+
+
 # Words that the lines between the first and the last of a wrapped notice may have.
 WRAPPED_WORDS = 2 * max(len(WORDS.findall(n.lower())) for notices in NOTICES.values() for n in notices)
 
@@ -174,7 +239,7 @@ class Classifier:
         return chance / chance.sum(axis=1, keepdims=True)
 
 
-def train(background: list[str], seed: int = 0) -> Classifier:
+def train(background: list[str], paragraphs: int = BACKGROUND_PARAGRAPHS, seed: int = 0) -> Classifier:
     """Fit on notices with words left out and added, and on paragraphs that resemble no notice."""
     rng = np.random.default_rng(seed)
     ordinary = []
@@ -192,12 +257,13 @@ def train(background: list[str], seed: int = 0) -> Classifier:
                 around = [[spare[i] for i in rng.integers(len(spare), size=rng.integers(12))] if copy else [] for _ in range(2)]
                 rows.append(notice_grams(" ".join([*around[0], *kept, *around[1]])))
                 labels.append(label)
+    most = len(rows) + paragraphs
     for paragraph in ordinary:
         # Without any n-gram of a notice, paragraphs are all the same row.
         if (found := notice_grams(paragraph)) and max(similarity(found, family) for family in NOTICES) < MIN_SIMILARITY / 2:
             rows.append(found)
             labels.append(len(NOTICES))
-        if len(rows) >= BACKGROUND_PARAGRAPHS:
+        if len(rows) >= most:
             break
     rows += [set()] * COPIES
     labels += [len(NOTICES)] * COPIES
@@ -212,19 +278,26 @@ def train(background: list[str], seed: int = 0) -> Classifier:
 def without_overlaps(notices: list[tuple]) -> list[tuple]:
     """Notices (row, first line, last line, family, confidence, similarity) without those on lines taken by better ones.
 
-    Single lines come first, then the most similar and the shortest runs. The last line's number is left out.
+    Single lines come first and may hold several families, each given once; then come the most similar and the
+    shortest runs. The last line's number is left out.
     """
-    taken, kept = set(), []
+    taken, named, kept = set(), set(), []
     for row, first, last, *rest in sorted(notices, key=lambda n: (n[2] > n[1], -n[5], n[2] - n[1], n[:2])):
         lines = {(row, number) for number in range(first, last + 1)}
-        if not lines & taken:
+        single = first == last and (row, first, rest[0]) not in named
+        if single or not lines & taken:
             taken |= lines
+            named.add((row, first, rest[0]))
             kept.append((row, first, *rest))
     return sorted(kept)
 
 
-def find_notices(documents: DataFrame, background_documents: int = BACKGROUND_DOCUMENTS) -> DataFrame:
-    """One row per licence notice: a paragraph that holds one, or the first line of a wrapped one.
+def find_notices(
+    documents: DataFrame,
+    background_documents: int = BACKGROUND_DOCUMENTS,
+    background_paragraphs: int = BACKGROUND_PARAGRAPHS,
+) -> DataFrame:
+    """One row per paragraph and licence family with a notice there; a wrapped notice counts for its first line.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
     Paragraphs are lines, numbered from 0. Returns ``doc_id``, ``paragraph``,
@@ -234,36 +307,40 @@ def find_notices(documents: DataFrame, background_documents: int = BACKGROUND_DO
     overlap, the one most similar to its notice is given, then the shortest.
 
     The classifier sees ordinary text from at most ``background_documents``
-    documents, chosen by a hash of their ids. Null and empty texts have no
+    documents, chosen by a hash of their ids, and at most
+    ``background_paragraphs`` of their paragraphs that resemble a notice. Null and empty texts have no
     notices, repeated rows are scanned each, and an empty table gives an empty
     result.
     """
     rows = documents.select("doc_id", filled("text").alias("text"))
     chosen = rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(background_documents)
     background = rows.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").limit(background_documents)
-    model = train([r.text for r in background.select("text").collect()])
+    model = train([r.text for r in background.select("text").collect()], background_paragraphs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, found = [], []
+            # Place, n-grams and, for single lines, text of what is to be judged.
+            parts, out = [], []
             for row, text in enumerate(batch.column(1)):
                 for number, paragraph in enumerate(text.as_py().split("\n")):
                     # Without any n-gram of a notice, nothing speaks for a licence.
-                    if own := notice_grams(paragraph):
-                        places.append((row, number, number))
-                        found.append(own)
-                for first, last, own in wrapped_notices(text.as_py()):
-                    places.append((row, first, last))
-                    found.append(own)
-            out = []
-            for start in range(0, len(found), 4096):
-                part = found[start : start + 4096]
-                chance = model.probabilities(features(part))
-                for i, best in enumerate(chance.argmax(axis=1)):
-                    if FAMILIES[best] != UNKNOWN and chance[i, best] >= MIN_CONFIDENCE:
-                        near = similarity(part[i], FAMILIES[best])
-                        if near >= MIN_SIMILARITY:
-                            out.append((*places[start + i], FAMILIES[best], float(chance[i, best]), near))
+                    if own := grams_of_words(words_of(paragraph)):
+                        parts.append(((row, number, number), own, paragraph))
+                parts += [((row, first, last), own, None) for first, last, own in wrapped_notices(text.as_py())]
+            while parts:
+                left = []
+                for start in range(0, len(parts), 4096):
+                    judged = parts[start : start + 4096]
+                    chance = model.probabilities(features([own for _, own, _ in judged]))
+                    for (place, own, paragraph), best, sure in zip(judged, chance.argmax(axis=1), chance.max(axis=1)):
+                        family = FAMILIES[best]
+                        if family == UNKNOWN or sure < MIN_CONFIDENCE or (near := similarity(own, family)) < MIN_SIMILARITY:
+                            continue
+                        out.append((*place, family, float(sure), near))
+                        for words in words_around(words_of(paragraph), family) if paragraph else []:
+                            if own := grams_of_words(words):
+                                left.append((place, own, " ".join(words)))
+                parts = left
             out = without_overlaps(out)
             row, number, family, confidence, near = zip(*out) if out else [()] * 5
             yield pa.RecordBatch.from_arrays(

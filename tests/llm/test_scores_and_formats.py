@@ -163,6 +163,33 @@ def test_gnu_licences_are_told_apart(spark):
     assert Counter((r.doc_id, r.paragraph, r.family) for r in found) == expected
 
 
+def test_tags_and_lines_with_several_licences(spark):
+    """Tags and notices as source files have them; the text around them is made up."""
+    lines = {
+        "// SPDX-License-Identifier: MIT": {"MIT"},
+        "# SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause)": {"GPL", "BSD"},
+        "/* SPDX-License-Identifier: Apache-2.0 OR MIT */": {"Apache-2.0", "MIT"},
+        "SPDX-License-Identifier: LGPL-2.1-or-later": {"LGPL"},
+        "SPDX-License-Identifier: CC-BY-SA-4.0": {"CC-BY-SA"},
+        "SPDX-License-Identifier: Zlib": set(),
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": {"Apache-2.0", "MIT"},
+        "The lamp is old. Licensed under the Apache License, Version 2.0. Parts are released under the MIT License.": {"Apache-2.0", "MIT"},
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
+        "A river of identifiers, and a license to fish or to sail.": set(),
+    }
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    epl = """ * This program and the accompanying materials are made
+ * available under the terms of the Eclipse Public License 2.0"""
+    rows = [(i, f"The lamp stood there.\n{line}\nThe end.", None, None) for i, line in enumerate(lines)]
+    expected = Counter((i, 1, family) for i, families in enumerate(lines.values()) for family in families)
+    rows += [(50, isc, None, None), (51, epl, None, None)]
+    expected.update([(50, 0, "ISC"), (51, 0, "EPL")])
+    found = licences.find_notices(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert Counter((r.doc_id, r.paragraph, r.family) for r in found) == expected
+
+
 def made_up_conversations() -> list[tuple]:
     """Invented turns with control strings, empty and null texts, odd roles and repeated rows."""
     rng = random.Random(2)
