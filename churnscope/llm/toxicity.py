@@ -34,6 +34,8 @@ TRIGRAMS = 4096
 VOCABULARY = 20_000
 # Labelled documents of each class that the network learns from.
 PER_CLASS = 1500
+# Longer texts, in characters, are scored but not learned from.
+LONGEST_LEARNED = 20_000
 EPOCHS = 7
 BATCH = 128
 # Share that the weights lose in each step of training.
@@ -47,7 +49,10 @@ BLOCK_WORDS = 16_000 * STEP
 # Windows scored at a time.
 ROWS = 2048
 
-WORDS = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, Japanese kana and Chinese characters: written without spaces between words.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF"
+# Each of those characters counts as a word.
+WORDS = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 
 
 def trigram_rows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -313,17 +318,20 @@ def train(texts: list[str], labels: list[int], epochs: int = EPOCHS, seed: int =
     return network
 
 
-def score_documents(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> DataFrame:
+def score_documents(
+    documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, longest_learned: int = LONGEST_LEARNED
+) -> DataFrame:
     """Add ``score`` (0 to 1, higher: more toxic) and ``predicted`` (0 or 1) to all documents.
 
     ``documents`` needs ``doc_id`` and ``text``; all columns but the text are
     returned, and columns named ``score`` or ``predicted`` are replaced.
     ``labels`` has ``doc_id`` and ``toxic``. The network learns from at most
-    ``per_class`` labelled documents of each class; where a class has none,
+    ``per_class`` labelled documents of each class, none of them longer than
+    ``longest_learned`` characters, so what it needs has a bound; where a class has none,
     all scores are 0. Null and empty texts score 0. Repeated rows are scored
     each, and an empty table gives an empty result.
     """
-    network = train(*labelled_sample(documents, labels, "toxic", per_class))
+    network = train(*labelled_sample(documents, labels, "toxic", per_class, longest_learned))
     others = [c for c in documents.columns if c not in ("text", "score", "predicted")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnscope.llm import chat, licences, neighbours, quality, toxicity, warc
+from churnscope.llm.labelled import labelled_sample
 
 DOCUMENTS = "doc_id bigint, text string, score string, document string"
 
@@ -316,6 +317,28 @@ def test_archive_audit_finds_exactly_the_damage(spark):
     assert warc.compare_replicas(records.limit(0), records.limit(0)).count() == 0
 
 
+def test_rude_words_are_found_in_text_without_spaces():
+    rng = random.Random(9)
+    characters = [chr(0x4E00 + 7 * i) for i in range(150)]
+
+    def text(toxic: bool) -> str:
+        # Invented sentences of random characters; two characters in a row stand for the rude word.
+        sentences = ["".join(rng.choices(characters, k=rng.randint(20, 60))) for _ in range(rng.choice([1, 4]))]
+        return "\u3002".join(sentences[:-1] + [sentences[-1][:9] + ("\u7b28\u86cb" if toxic else "") + sentences[-1][9:]])
+
+    labels = [int(i % 3 == 0) for i in range(400)]
+    texts = [text(label == 1) for label in labels]
+    scores = toxicity.Scorer(toxicity.train(texts[:300], labels[:300])).score(texts[300:])
+    assert np.mean((scores >= toxicity.THRESHOLD) == np.array(labels[300:])) >= 0.95
+
+
+def test_learned_texts_are_bounded(spark, labelled):
+    documents, labels, _ = labelled
+    long = spark.createDataFrame([(1, "word " * 5_000, None, None), (2, "a", None, None)], DOCUMENTS)
+    texts, _ = labelled_sample(documents.unionByName(long), labels, "toxic", 20, 2_000)
+    assert 0 < len(texts) <= 40 and max(map(len, texts)) <= 2_000
+
+
 def test_very_long_text_scores_as_its_best_window(monkeypatch):
     rows = made_up_texts(120, 4)
     network = toxicity.train([r[0] for r in rows], [r[2] for r in rows], epochs=2)
