@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from churnscope.operators import enrich
+from churnscope.operators import cleaning, enrich
 from tests.events import event, frame
 
 EVENTS = [event(user, hour, hour // 24, "NextSong", "free", 100 + hour) for user in range(5) for hour in range(0, 240, 5)]
@@ -26,3 +26,13 @@ def unjoined(spark):
 def test_an_active_account_is_enriched_in_many_tasks(spark, unjoined):
     one_user = enrich.enrich(frame(spark, [e for e in EVENTS if e[0] == "1"]))
     assert one_user.select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_events_without_copies_stay_in_their_partition(spark):
+    late = event(1, 5, 0, "NextSong", "free", 105, received_delay_h=3)
+    dealt = frame(spark, [*EVENTS, late]).repartition(3, "session_id")
+    place = F.spark_partition_id().alias("place")
+    before = {(r.user_id, r.ts): r.place for r in dealt.select("user_id", "ts", place).collect()}
+    after = cleaning.collapse_copies(dealt).select("user_id", "ts", place).collect()
+    moved = [(r.user_id, r.ts) for r in after if before[r.user_id, r.ts] != r.place]
+    assert len(after) == len(EVENTS) and moved in ([], [("1", late[3])])

@@ -38,7 +38,11 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_copies_collapse_in_one_exchange(spark):
     plan = _plan(events.clean_log(spark, data_dir("sf0.01")))
-    assert plan.count("Exchange") == 1
+    # Whole events go through one exchange, which only possible copies reach. Hashes, and the filter made of
+    # them, have three small ones in each of both branches.
+    events_moved = plan.split("Exchange hashpartitioning(user_id")[1:]
+    assert len(events_moved) == 1 and "getbit" in events_moved[0]
+    assert plan.count("Exchange") == 1 + 2 * 3
 
 
 def test_each_delivered_line_is_parsed_once(spark):
