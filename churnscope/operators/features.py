@@ -58,13 +58,19 @@ def user_profile(clean: DataFrame) -> DataFrame:
     Columns: user_id, the six numeric features, gender, os_version and state
     of the latest event, os_versions and states (sets seen), churn,
     downgrade, last_change, end_level, end_level_downgrade_only.
+
+    Sets and latest texts have Spark sort their input. So events are first added
+    up by user and the texts that matter, which a hash aggregate does.
     """
-    ev = _with_device_and_state(clean)
+    parts = clean.groupBy("user_id", "page", "level", "gender", "user_agent", "location").agg(
+        listening_hours_expr().alias("hours"), F.count(F.lit(1)).alias("events"),
+        F.max("ts").alias("ts"), F.min("registration").alias("registration"),
+    )
     counts = [
-        F.count(F.when(F.col("page") == page, 1)).alias(name) for page, name in SOCIAL_PAGES
+        F.sum(F.when(F.col("page") == page, F.col("events")).otherwise(0)).alias(name) for page, name in SOCIAL_PAGES
     ]
-    per_user = ev.groupBy("user_id").agg(
-        listening_hours_expr().alias("listening_hours"),
+    per_user = _with_device_and_state(parts).groupBy("user_id").agg(
+        F.sum("hours").alias("listening_hours"),
         *counts,
         tenure_days_expr().alias("tenure_days"),
         F.max((F.col("gender") == "M").cast("int")).alias("_any_m"),

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from churnscope.operators import cleaning, enrich
+from churnscope.operators import cleaning, enrich, features
 from tests.events import event, frame
+from tests.test_plans import _plan
 
 EVENTS = [event(user, hour, hour // 24, "NextSong", "free", 100 + hour) for user in range(5) for hour in range(0, 240, 5)]
 
@@ -36,3 +37,8 @@ def test_events_without_copies_stay_in_their_partition(spark):
     after = cleaning.collapse_copies(dealt).select("user_id", "ts", place).collect()
     moved = [(r.user_id, r.ts) for r in after if before[r.user_id, r.ts] != r.place]
     assert len(after) == len(EVENTS) and moved in ([], [("1", late[3])])
+
+
+def test_profiles_add_up_events_before_any_sort(spark):
+    plan = _plan(features.user_profile(frame(spark, EVENTS)))
+    assert plan[plan.rindex("Aggregate(") - len("Hash"):].startswith("HashAggregate(")
