@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from churnscope.config import DEFAULT_SPAN, EVENT_FIELDS, MS_PER_HOUR, PAGE_PLAY, LogSpan
+from churnscope.config import DEFAULT_SPAN, MS_PER_HOUR, PAGE_PLAY, LogSpan
+from churnscope.operators.cleaning import count_copies
 
 
 def _unpivot_struct(values: dict[str, Column]) -> Column:
@@ -129,9 +130,8 @@ def event_log_quality_checks(ev: DataFrame, span: LogSpan = DEFAULT_SPAN,
                              late_after_ms: int = MS_PER_HOUR) -> DataFrame:
     """Rows breaking each data rule; all nine rules always present.
 
-    Row-level rules are counted in one scan. Repeated copies need the rows
-    grouped by their 18 event fields, which is one shuffle hashed on all of
-    them (no hot key).
+    Row-level rules are counted in one scan. For repeated copies, only rows whose
+    hash occurs more than once are moved and compared in all event fields.
     """
     song_cols = [F.col("artist"), F.col("song"), F.col("length")]
     any_null = song_cols[0].isNull() | song_cols[1].isNull() | song_cols[2].isNull()
@@ -149,9 +149,7 @@ def event_log_quality_checks(ev: DataFrame, span: LogSpan = DEFAULT_SPAN,
         "registered_after_event": F.col("registration") > F.col("ts"),
     }
     row_checks = ev.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in rules.items()])
-    copies = ev.groupBy(*EVENT_FIELDS).count().agg(
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("repeated_copy")
-    )
+    copies = count_copies(ev).withColumnRenamed("copies", "repeated_copy")
     both = row_checks.withColumn("_k", F.lit(1)).join(copies.withColumn("_k", F.lit(1)), "_k")
     entries = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("violations"))
                         for r in QUALITY_RULES])

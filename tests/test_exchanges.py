@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from churnscope.operators import cleaning, enrich, features
+from churnscope.operators import cleaning, enrich, features, profiling
 from tests.events import event, frame
 from tests.test_plans import _plan
 
@@ -42,3 +42,10 @@ def test_events_without_copies_stay_in_their_partition(spark):
 def test_profiles_add_up_events_before_any_sort(spark):
     plan = _plan(features.user_profile(frame(spark, EVENTS)))
     assert plan[plan.rindex("Aggregate(") - len("Hash"):].startswith("HashAggregate(")
+
+
+def test_copies_are_counted_among_few_events(spark):
+    checks = profiling.event_log_quality_checks(frame(spark, [*EVENTS, EVENTS[0], EVENTS[0], EVENTS[7]]))
+    whole = _plan(checks).split("Exchange hashpartitioning(user_id")[1:]
+    assert len(whole) == 1 and "getbit" in whole[0]
+    assert {r.rule: r.violations for r in checks.collect()}["repeated_copy"] == 3
