@@ -12,7 +12,7 @@ and rerunning it writes exactly the missing events: nothing is lost or
 doubled, and nothing is ever rewritten or deleted.
 
 Scale: the new-event test is an anti join keyed on the event date plus all
-18 fields. The delivery's dates become a partition filter, so only the
+18 fields, for which only stored events that may be in the delivery are moved. The delivery's dates become a partition filter, so only the
 stored dates it touches are read, and hashing on all fields spreads a hot
 account evenly.
 """
@@ -29,6 +29,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from churnscope.config import EVENT_COLUMNS, EVENT_FIELDS
 from churnscope.functions.calendar import utc_date
+from churnscope.operators.candidates import with_candidates
 from churnscope.operators.cleaning import collapse_copies
 from churnscope.sources.schemas import ACTIVITY_LOG_SCHEMA
 from churnscope.plans.store import hadoop_fs
@@ -64,7 +65,8 @@ class EventTable:
 
     def _rows(self, batches: list[str]) -> DataFrame:
         if not batches:
-            return self.spark.createDataFrame([], STORED_SCHEMA)
+            # Spark plans no join with what is limited to no rows.
+            return self.spark.createDataFrame([], STORED_SCHEMA).limit(0)
         return self.spark.read.option("basePath", self.path).schema(STORED_SCHEMA).parquet(*batches)
 
     def event_batches(self) -> list[str]:
@@ -105,7 +107,9 @@ class EventTable:
         touched = F.col("event_date").isin(dates)
         if len(dates) > LISTED_DATES:
             touched = F.col("event_date").between(*incoming.agg(F.min("event_date"), F.max("event_date")).first())
-        stored = self._stored(touched).withColumnRenamed("received_at", "stored_at").withColumn("known", F.lit(True))
+        event = F.xxhash64(*EVENT_FIELDS)
+        stored = with_candidates(self._stored(touched), event, incoming, event, "_met").where("_met").drop("_met")
+        stored = stored.withColumnRenamed("received_at", "stored_at").withColumn("known", F.lit(True))
         both = incoming.join(stored, _same_event(incoming, stored), "left").select(
             *[incoming[c] for c in incoming.columns], "known", "stored_at"
         ).persist()

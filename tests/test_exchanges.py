@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from churnscope.operators import cleaning, enrich, features, profiling
+from churnscope.plans.event_table import EventTable
 from tests.events import event, frame
 from tests.test_plans import _plan
 
@@ -49,3 +52,8 @@ def test_copies_are_counted_among_few_events(spark):
     whole = _plan(checks).split("Exchange hashpartitioning(user_id")[1:]
     assert len(whole) == 1 and "getbit" in whole[0]
     assert {r.rule: r.violations for r in checks.collect()}["repeated_copy"] == 3
+
+
+def test_an_empty_event_table_is_not_joined(spark):
+    stored = EventTable(spark, tempfile.mkdtemp(prefix="events-")).read()
+    assert "Join" not in _plan(frame(spark, EVENTS).join(stored, "user_id", "left"))
