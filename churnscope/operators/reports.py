@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.config import MS_PER_DAY, PAGE_CANCEL, PAGE_PLAY, SECONDS_PER_HOUR
+from churnscope.config import MS_PER_DAY, PAGE_CANCEL, PAGE_PLAY, PLAN_CHANGE_PAGES, SECONDS_PER_HOUR
 from churnscope.functions import calendar, devices, locations
 from churnscope.operators.box import box_summary
 from churnscope.operators.features import listening_hours_expr, tenure_days_expr
 from churnscope.operators.labels import finish_labels, label_aggregates, labels_per_user
-from churnscope.operators.snapshots import first_and_last_aggregates
+from churnscope.operators.snapshots import first_and_last_aggregates, with_ends
 from churnscope.operators.songs import with_share
 
 TARGETS = ("churn", "downgrade")
@@ -88,7 +88,9 @@ def activity_by_label(clean: DataFrame) -> DataFrame:
 
 def _user_snapshot_table(signed: DataFrame) -> DataFrame:
     """Per user: labels plus first and last event snapshots, in one aggregate."""
-    per_user = signed.groupBy("user_id").agg(*label_aggregates(), *first_and_last_aggregates())
+    # Labels and snapshots look at no other events than these.
+    telling = with_ends(signed).filter(F.col("at_end") | F.col("page").isin(PAGE_CANCEL, *PLAN_CHANGE_PAGES))
+    per_user = telling.groupBy("user_id").agg(*label_aggregates(), *first_and_last_aggregates())
     return finish_labels(per_user)
 
 

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from churnscope.operators import cleaning, enrich, features, profiling
+from churnscope.operators import cleaning, enrich, features, profiling, reports, snapshots
 from churnscope.plans.event_table import EventTable
 from tests.events import event, frame
 from tests.test_plans import _plan
@@ -57,3 +57,10 @@ def test_copies_are_counted_among_few_events(spark):
 def test_an_empty_event_table_is_not_joined(spark):
     stored = EventTable(spark, tempfile.mkdtemp(prefix="events-")).read()
     assert "Join" not in _plan(frame(spark, EVENTS).join(stored, "user_id", "left"))
+
+
+@pytest.mark.parametrize("job", [snapshots.first_event_per_user, snapshots.last_event_per_user, reports.label_overlap],
+                         ids=lambda job: job.__name__)
+def test_only_telling_events_are_sorted(spark, job):
+    plan = _plan(job(frame(spark, EVENTS)))
+    assert "getbit" in plan[plan.rindex("Sort ["):]
