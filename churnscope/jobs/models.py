@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.jobs.events import clean_log
 from churnscope.operators import features, importance, metrics
 from churnscope.plans import modeling
 from churnscope.plans.study import Study
@@ -176,5 +175,5 @@ def score_users_with_model(spark: SparkSession, data_dir: str, model_path: str |
     model: unseen devices or states give all-zero indicators and no new
     column. Without ``model_path``, the study's tuned churn model is used.
     """
-    saved = Study(spark, data_dir).saved_model("churn", model_path)
-    return saved.score(features.user_profile(clean_log(spark, data_dir)))
+    study = Study(spark, data_dir)
+    return study.saved_model("churn", model_path).score(features.user_profile(study.clean_log()))
