@@ -28,6 +28,7 @@ from churnscope.config import (
     PAGE_SUBMIT_UPGRADE,
     PLAN_CHANGE_PAGES,
 )
+from churnscope.operators.candidates import with_candidates
 
 
 def _is(page: str) -> Column:
@@ -171,13 +172,28 @@ def plan_change_cohorts(clean: DataFrame) -> DataFrame:
 
 
 def cohort_events(ev: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Events of users in ``cohort`` (left semi join on user_id)."""
-    return ev.join(cohort.select("user_id"), "user_id", "left_semi")
+    """Events of users in ``cohort``; only these, and a few others, are moved for the join."""
+    near = _maybe_of(ev, cohort).filter("_near").drop("_near")
+    return near.join(_users(cohort), "user_id").drop("_member")
 
 
 def non_cohort_events(ev: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Events of users outside ``cohort`` (left anti join on user_id)."""
-    return ev.join(cohort.select("user_id"), "user_id", "left_anti")
+    """Events of users outside ``cohort``; most of them stay where they are."""
+    marked = _maybe_of(ev, cohort)
+    near, far = marked.filter("_near").drop("_near"), marked.filter("not _near").drop("_near")
+    outside = near.join(_users(cohort), "user_id", "left").filter("_member is null").drop("_member")
+    return outside.unionByName(far)
+
+
+def _users(cohort: DataFrame) -> DataFrame:
+    """Each user of ``cohort`` once, for plain joins: Spark would do a semi or anti join before the steps below it."""
+    return cohort.select("user_id").distinct().withColumn("_member", F.lit(True))
+
+
+def _maybe_of(ev: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Add ``_near``: true for all events of users in ``cohort``, and for a few others."""
+    user = F.xxhash64("user_id")
+    return with_candidates(ev, user, cohort, user, "_near")
 
 
 def attach_labels(ev: DataFrame, labels: DataFrame) -> DataFrame:

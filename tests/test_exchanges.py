@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from churnscope.operators import cleaning, enrich, features, profiling, reports, snapshots
+from churnscope.operators import cleaning, enrich, features, labels, profiling, reports, snapshots
 from churnscope.plans.event_table import EventTable
 from tests.events import event, frame
 from tests.test_plans import _plan
@@ -64,3 +64,13 @@ def test_an_empty_event_table_is_not_joined(spark):
 def test_only_telling_events_are_sorted(spark, job):
     plan = _plan(job(frame(spark, EVENTS)))
     assert "getbit" in plan[plan.rindex("Sort ["):]
+
+
+@pytest.mark.parametrize("pick", [labels.cohort_events, labels.non_cohort_events], ids=lambda pick: pick.__name__)
+def test_events_of_other_users_stay_where_they_are(spark, unjoined, pick):
+    log = frame(spark, EVENTS)
+    picked = pick(log, frame(spark, [e for e in EVENTS if e[0] == "1"]))
+    assert "getbit" in _plan(picked).split("Exchange hashpartitioning(user_id")[1]
+    users = {"1"} if pick is labels.cohort_events else {"0", "2", "3", "4"}
+    assert {r.user_id for r in picked.select("user_id").collect()} == users
+    assert picked.count() == len(EVENTS) // 5 * len(users)
