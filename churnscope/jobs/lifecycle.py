@@ -42,7 +42,7 @@ def plan_change_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pre_churn_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.pre_churn_activity(clean_log(spark, data_dir))
+    return lifecycle.pre_churn_activity(signed_in_events(spark, data_dir))
 
 
 def active_user_movement(spark: SparkSession, data_dir: str) -> DataFrame:

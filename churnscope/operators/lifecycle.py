@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from churnscope.config import MS_PER_DAY, MS_PER_HOUR, PAGE_CANCEL, PAGE_PLAY
 from churnscope.functions.calendar import utc_date, week_start
+from churnscope.operators.candidates import with_candidates
+from churnscope.operators.cleaning import collapse_copies
 
 SESSION_GAP_MS = 1_800_000
 
@@ -170,25 +172,32 @@ def arrival_volumes(log: DataFrame) -> DataFrame:
     )
 
 
-def pre_churn_activity(clean: DataFrame, days: int = 28) -> DataFrame:
+def pre_churn_activity(signed: DataFrame, days: int = 28) -> DataFrame:
     """Activity on each of the last ``days`` days before users cancel, beside users who stay.
 
     A leaver's days count back from their first cancellation, those of others from
     the end of the log. ``users`` had been seen by then. ``plays``, ``thumbs_down``,
     ``adverts`` and ``help`` are events of that day per such user, active or not.
+    Copies of events in ``signed`` are removed only where events are counted.
     """
     pages = {"plays": PAGE_PLAY, "thumbs_down": "Thumbs Down", "adverts": "Roll Advert", "help": "Help"}
     cancelled = F.min(F.when(F.col("page") == PAGE_CANCEL, F.col("ts")))
-    log_end = clean.agg(F.max("ts")).first()[0]
-    ends = clean.groupBy("user_id").agg(F.min("ts").alias("first_ts"), cancelled.alias("cancelled")).select(
+    log_end = F.lit(signed.agg(F.max("ts")).first()[0]).cast("bigint")
+    ends = signed.groupBy("user_id").agg(F.min("ts").alias("first_ts"), cancelled.alias("cancelled")).select(
         "user_id", "first_ts", F.col("cancelled").isNotNull().cast("int").alias("churn"),
-        F.coalesce("cancelled", F.lit(log_end).cast("bigint")).alias("end_ts"))
+        F.coalesce("cancelled", log_end).alias("end_ts"))
     known = F.least(F.floor((F.col("end_ts") - F.col("first_ts")) / MS_PER_DAY), F.lit(days - 1)).cast("int")
     users = ends.select("churn", F.explode(F.sequence(F.lit(0), known)).alias("days_before")).groupBy("churn", "days_before").agg(
         F.count(F.lit(1)).alias("users"))
-    # Events are counted per user and day first, so that the join moves one small row for each.
+    # Events are counted per user and day first, so that the join moves one small row for each. Days of users who
+    # stay end with the log. Those of leavers are not known before the join, so their events keep their own time.
+    user = F.xxhash64("user_id")
+    leavers = signed.filter(F.col("page") == PAGE_CANCEL).select("user_id")
+    marked = with_candidates(collapse_copies(signed), user, leavers, user, "_leaver")
+    day_end = log_end - F.floor((log_end - F.col("ts")) / MS_PER_DAY) * MS_PER_DAY
+    moment = F.when(F.col("_leaver"), F.col("ts")).otherwise(day_end).alias("ts")
     before = F.floor((F.col("end_ts") - F.col("ts")) / MS_PER_DAY).cast("int")
-    counts = clean.groupBy("user_id", "ts").agg(*[F.count_if(F.col("page") == page).alias(name) for name, page in pages.items()])
+    counts = marked.groupBy("user_id", moment).agg(*[F.count_if(F.col("page") == page).alias(name) for name, page in pages.items()])
     daily = (
         counts.join(ends, "user_id").filter("ts <= end_ts").withColumn("days_before", before).filter(F.col("days_before") < days)
         .groupBy("churn", "days_before", "user_id").agg(*[F.sum(name).alias(name) for name in pages])

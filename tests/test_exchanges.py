@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from churnscope.jobs import lifecycle as jobs
 from churnscope.operators import cleaning, enrich, features, labels, profiling, reports, snapshots
 from churnscope.plans.event_table import EventTable
+from tests.conftest import data_dir
 from tests.events import event, frame
 from tests.test_plans import _plan
 
@@ -74,3 +77,11 @@ def test_events_of_other_users_stay_where_they_are(spark, unjoined, pick):
     users = {"1"} if pick is labels.cohort_events else {"0", "2", "3", "4"}
     assert {r.user_id for r in picked.select("user_id").collect()} == users
     assert picked.count() == len(EVENTS) // 5 * len(users)
+
+
+@pytest.mark.parametrize("job, times", [
+    (jobs.pre_churn_activity, 1),
+], ids=["pre_churn_activity"])
+def test_copies_are_removed_once_in_a_report(spark, job, times):
+    whole_events = re.findall(r"Exchange hashpartitioning\(user_id#\d+, session_id", _plan(job(spark, data_dir("sf0.01"))))
+    assert len(whole_events) == times
