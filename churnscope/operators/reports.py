@@ -10,7 +10,7 @@ and a hot account adds no skew.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.config import MS_PER_DAY, PAGE_CANCEL, PAGE_PLAY, PLAN_CHANGE_PAGES, SECONDS_PER_HOUR
@@ -173,10 +173,14 @@ def label_balance(clean: DataFrame) -> DataFrame:
 
 
 def churner_level_activity(clean: DataFrame) -> DataFrame:
-    """Events of churned users by level at the time of each event, with shares."""
-    per_user_level = clean.groupBy("user_id", "level").agg(F.count(F.lit(1)).alias("events"))
-    churned = clean.filter(F.col("page") == PAGE_CANCEL).select("user_id").distinct()
-    per_level = per_user_level.join(churned, "user_id", "left_semi").groupBy("level").agg(
+    """Events of churned users by level at the time of each event, with shares.
+
+    The log is read once: who churned is told from its counts per user and level.
+    """
+    per_user_level = clean.filter("user_id is not null").groupBy("user_id", "level").agg(
+        F.count(F.lit(1)).alias("events"), F.bool_or(F.col("page") == PAGE_CANCEL).alias("cancelled"))
+    churned = F.bool_or("cancelled").over(Window.partitionBy("user_id"))
+    per_level = per_user_level.withColumn("churned", churned).filter("churned").groupBy("level").agg(
         F.sum("events").cast("bigint").alias("events")
     )
     return with_share(per_level, "events")

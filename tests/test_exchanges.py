@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnscope.jobs import lifecycle as jobs
+from churnscope.jobs import reports as report_jobs
 from churnscope.operators import cleaning, enrich, features, labels, profiling, reports, snapshots
 from churnscope.plans.event_table import EventTable
 from tests.conftest import data_dir
@@ -81,7 +82,9 @@ def test_events_of_other_users_stay_where_they_are(spark, unjoined, pick):
 
 @pytest.mark.parametrize("job, times", [
     (jobs.pre_churn_activity, 1),
-], ids=["pre_churn_activity"])
+    # Its shares refer to the same counts a second time, which Spark makes once.
+    (report_jobs.churner_level_activity, 2),
+], ids=["pre_churn_activity", "churner_level_activity"])
 def test_copies_are_removed_once_in_a_report(spark, job, times):
     whole_events = re.findall(r"Exchange hashpartitioning\(user_id#\d+, session_id", _plan(job(spark, data_dir("sf0.01"))))
     assert len(whole_events) == times
