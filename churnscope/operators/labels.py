@@ -177,6 +177,12 @@ def cohort_events(ev: DataFrame, cohort: DataFrame) -> DataFrame:
     return near.join(_users(cohort), "user_id").drop("_member")
 
 
+def cohort_labels(ev: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Labels of users in ``cohort``, made before the join, so that it moves one row per user and no events."""
+    near = _maybe_of(ev, cohort).filter("_near").drop("_near")
+    return user_labels(near).join(_users(cohort), "user_id").drop("_member")
+
+
 def non_cohort_events(ev: DataFrame, cohort: DataFrame) -> DataFrame:
     """Events of users outside ``cohort``; most of them stay where they are."""
     marked = _maybe_of(ev, cohort)

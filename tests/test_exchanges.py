@@ -80,6 +80,13 @@ def test_events_of_other_users_stay_where_they_are(spark, unjoined, pick):
     assert picked.count() == len(EVENTS) // 5 * len(users)
 
 
+def test_labels_of_a_cohort_are_made_before_users_are_joined(spark, unjoined):
+    log = frame(spark, EVENTS)
+    made = labels.cohort_labels(log, frame(spark, [e for e in EVENTS if e[0] == "1"]))
+    assert "max_by(" in _plan(made).split("SortMergeJoin")[1].split("Exchange")[0]
+    assert [r.user_id for r in made.collect()] == ["1"]
+
+
 @pytest.mark.parametrize("job, times", [
     (jobs.pre_churn_activity, 1),
     # Its shares refer to the same counts a second time, which Spark makes once.
